@@ -22,6 +22,7 @@ from crease.plans.common import (counted_format, dated_matches, performances_wit
                                  unique_performances)
 from crease.plans.sql_text import BALLS_FROM_OVERS_SQL, MATCH_DATE_SQL
 from crease.schemas import PERFORMANCE_COLUMNS
+from crease.sources.store import read_stored, replace_table
 from crease.sources.tables import CricketTables
 
 _DP = "(SELECT DISTINCT * FROM performances)"
@@ -454,6 +455,30 @@ def dedup_performances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_performances(CricketTables(spark, tables_dir).performances)
 
 
+def build_player_stats_into(spark: SparkSession, tables_dir: str, warehouse: str) -> DataFrame:
+    """Overwrite the warehouse's player_stats table with statistics rebuilt from scorecards."""
+    t = CricketTables(spark, tables_dir)
+    return replace_table(spark, warehouse, "player_stats", build_player_stats(t.performances, t.matches))
+
+
+def merge_player_stats_into(spark: SparkSession, tables_dir: str, warehouse: str) -> DataFrame:
+    """Rewrite the warehouse's player_stats table with rebuilt rows merged in.
+
+    Merging is idempotent: a rerun after success, or after a failure, leaves
+    the same table.
+    """
+    t = CricketTables(spark, tables_dir)
+    stored = read_stored(spark, warehouse, "player_stats")
+    return replace_table(spark, warehouse, "player_stats",
+                         merge_player_stats(stored, t.performances, t.matches))
+
+
+def dedup_performances_into(spark: SparkSession, tables_dir: str, warehouse: str) -> DataFrame:
+    """Write the de-duplicated scorecard table as the warehouse's performances table."""
+    t = CricketTables(spark, tables_dir)
+    return replace_table(spark, warehouse, "performances", dedup_performances(t.performances))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 PLAYER_BATTING_SUMMARY_SQL = f"""
