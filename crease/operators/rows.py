@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a narrow input over at least ``min_partitions`` tasks.
+
+    Used before CPU-heavy per-row work (JSON parsing, CSV field splitting).
+    A large table is read in many file splits and passes through unchanged;
+    only an input that arrives in fewer splits than the cluster has cores
+    (one small file, say) is spread, so the parse does not run in one task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Each distinct row once; NULL equals NULL.
 
