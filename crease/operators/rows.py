@@ -17,6 +17,8 @@ def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     only an input that arrives in fewer splits than the cluster has cores
     (one small file, say) is spread, so the parse does not run in one task.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
