@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import split_name
+from crease.operators.rows import spread_input
 
 # Header names, lower-cased, that identify each imported column.
 NAME_HEADERS = ("player", "name", "player_name")
@@ -67,7 +68,7 @@ def roster_rows(lines: DataFrame) -> DataFrame:
     missing trailing fields as NULL), first_name, last_name.
     """
     headers = roster_headers(lines).where(F.col("name_pos") > 0)
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    data = spread_input(lines).where((F.col("line_no") > 1) & (F.col("line") != ""))
     rows = data.join(headers, "file_name").withColumn("_f", csv_fields(F.col("line")))
     rows = rows.select("file_name", "line_no",
                        _cell(F.col("_f"), F.col("name_pos")).alias("name"),
