@@ -46,38 +46,35 @@ def country_variants(players: DataFrame) -> DataFrame:
             .where(F.size("variants") >= 2))
 
 
-def referential_integrity_report(matches: DataFrame, teams: DataFrame, venues: DataFrame,
-                                 players: DataFrame, stats: DataFrame, performances: DataFrame) -> DataFrame:
-    """Rows, NULL references and dangling references for every foreign-key-like column.
+def reference_counts(source: DataFrame, column: str, target: DataFrame, relation: str) -> DataFrame:
+    """Rows, NULL references and dangling references of one reference column.
 
-    Each source table is scanned once: its reference columns are checked with
-    left joins against the (small) id lists of the targets, and all counts of
-    a table come from one aggregate.
+    The source is first reduced to one row per distinct value with its row
+    count (a partial aggregate, so a very frequent value costs one row per
+    task); only those distinct values are matched against the target ids.
     """
-    def report(source: DataFrame, refs: list[tuple[str, DataFrame, str]]) -> DataFrame:
-        df = source.select(*[c for c, _, _ in refs])
-        for c, target, name in refs:
-            ids = target.select(F.col("id").alias(c), F.lit(True).alias(f"_k_{c}")).distinct()
-            df = df.join(ids, c, "left")
-        aggs = [F.count(F.lit(1)).alias("rows")]
-        for c, _, name in refs:
-            aggs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_{c}"),
-                     F.count(F.when(F.col(c).isNotNull() & F.col(f"_k_{c}").isNull(), 1)).alias(f"o_{c}")]
-        wide = df.agg(*aggs)
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(name).alias("relation"), F.col("rows").alias("rows"),
-                     F.col(f"n_{c}").alias("null_rows"), F.col(f"o_{c}").alias("orphan_rows"))
-            for c, _, name in refs]))
-        return wide.select(stacked.alias("r")).select("r.*")
-
-    team_refs = [(c, teams, f"matches.{c}") for c in ("team1_id", "team2_id", "winning_team_id", "toss_winner_id")]
-    parts = [
-        report(matches, team_refs + [("venue_id", venues, "matches.venue_id")]),
-        report(stats, [("player_id", players, "player_stats.player_id")]),
-        report(performances, [("match_id", matches, "performances.match_id"),
-                              ("player_id", players, "performances.player_id"),
-                              ("team_id", teams, "performances.team_id")]),
-    ]
+    per_value = source.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    ids = target.select(F.col("id").alias(column), F.lit(True).alias("_known")).distinct()
+    j = per_value.join(ids, column, "left")
+    return j.agg(
+        F.lit(relation).alias("relation"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_rows"),
+        F.coalesce(F.sum(F.when(F.col(column).isNotNull() & F.col("_known").isNull(), F.col("_n"))),
+                   F.lit(0)).cast("bigint").alias("orphan_rows"))
+
+
+def referential_integrity_report(matches: DataFrame, teams: DataFrame, venues: DataFrame,
+                                 players: DataFrame, stats: DataFrame, performances: DataFrame) -> DataFrame:
+    """Rows, NULL references and dangling references for every foreign-key-like column."""
+    refs = [(matches, c, teams, f"matches.{c}")
+            for c in ("team1_id", "team2_id", "winning_team_id", "toss_winner_id")]
+    refs += [(matches, "venue_id", venues, "matches.venue_id"),
+             (stats, "player_id", players, "player_stats.player_id"),
+             (performances, "match_id", matches, "performances.match_id"),
+             (performances, "player_id", players, "performances.player_id"),
+             (performances, "team_id", teams, "performances.team_id")]
+    parts = [reference_counts(src, col, target, name) for src, col, target, name in refs]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
