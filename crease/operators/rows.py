@@ -25,13 +25,24 @@ def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
+def declare_unique_rows(df: DataFrame) -> DataFrame:
+    """Mark a DataFrame as holding no two identical rows (for example a table
+    written by a de-duplication job), so :func:`distinct_rows` passes it through."""
+    df._crease_unique_rows = True
+    return df
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Each distinct row once; NULL equals NULL.
 
     Planned as a hash aggregate on all columns with a map-side partial step, so
     repeats are collapsed before the shuffle and the exchange is keyed by the
-    whole row, which spreads a hot player or match evenly.
+    whole row, which spreads a hot player or match evenly. Input declared
+    unique with :func:`declare_unique_rows` is returned as it is, saving that
+    shuffle.
     """
+    if getattr(df, "_crease_unique_rows", False):
+        return df
     return df.distinct()
 
 

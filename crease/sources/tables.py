@@ -30,11 +30,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class CricketTables:
-    """Lazy handles on every table of a warehouse folder."""
+    """Lazy handles on every table of a warehouse folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``unique_performances=True`` the scorecard table is declared free of
+    identical rows (as written by the de-duplication job), and the queries
+    skip their own whole-row de-duplication.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, unique_performances: bool = False):
         self.spark = use_utc(spark)
         self.root = root.rstrip("/")
+        self.unique_performances = unique_performances
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -61,7 +67,11 @@ class CricketTables:
 
     @cached_property
     def performances(self) -> DataFrame:
-        return self.table("performances")
+        df = self.table("performances")
+        if self.unique_performances:
+            from crease.operators.rows import declare_unique_rows
+            df = declare_unique_rows(df)
+        return df
 
     @cached_property
     def roster_lines(self) -> DataFrame:

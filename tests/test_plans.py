@@ -50,3 +50,15 @@ def test_single_partition_only_after_aggregation(spark, small_dir, job):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "HashAggregate" in lines[i + 1], "\n".join(lines[i:i + 3])
+
+
+def test_declared_unique_scorecards_skip_the_distinct(spark, small_dir, scratch):
+    from crease.plans import scorecards
+    from crease.sources.tables import CricketTables
+    scorecards.dedup_performances_into(spark, small_dir, scratch)
+    t = CricketTables(spark, scratch, unique_performances=True)
+    plan = _plan(scorecards.player_batting_summary(t.performances))
+    assert "keys=[match_id" not in plan
+    fresh = scorecards.player_batting_summary_job(spark, small_dir)
+    assert sorted(map(tuple, scorecards.player_batting_summary(t.performances).collect())) == \
+        sorted(map(tuple, fresh.collect()))
