@@ -227,7 +227,7 @@ def match_request_duplicates_job(spark: SparkSession, tables_dir: str, window_se
     return match_request_duplicates(CricketTables(spark, tables_dir).match_requests, window_seconds)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 INSERT_PLAYERS_SQL = """
 SELECT (SELECT coalesce(MAX(id), 0) FROM players) + row_number() OVER (ORDER BY submitted_at, request_id) AS id,

@@ -101,7 +101,7 @@ def referential_integrity_report_job(spark: SparkSession, tables_dir: str) -> Da
                                         t.performances)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 NAMESAKE_PLAYERS_SQL = """
 SELECT first_name, last_name, COUNT(*) AS players, list_sort(list(id)) AS ids

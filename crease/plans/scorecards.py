@@ -33,6 +33,11 @@ def _zero_sum(c: str):
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
+def _zero(c: str):
+    """Column ``c`` with NULL (nothing counted) as 0."""
+    return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+
+
 def _ratio(num, den, scale: float = 1.0):
     return F.when(den != 0, F.lit(scale) * num / den)
 
@@ -137,10 +142,10 @@ def player_profile(players: DataFrame, performances: DataFrame, stats: DataFrame
                                             F.sum("wickets").alias("stored_wickets"))
     p = players.select(F.col("id").alias("player_id"), "first_name", "last_name", "country", "playing_role")
     out = p.join(figures, "player_id", "left").join(stored, "player_id", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
     return out.select(F.col("player_id").alias("id"), full_name("first_name", "last_name").alias("full_name"),
-                      "country", "playing_role", z("innings"), z("runs"), "highest", z("balls_bowled"),
-                      z("wickets"), z("catches"), z("stumpings"), "stored_runs", "stored_wickets")
+                      "country", "playing_role", _zero("innings"), _zero("runs"), "highest",
+                      _zero("balls_bowled"), _zero("wickets"), _zero("catches"), _zero("stumpings"),
+                      "stored_runs", "stored_wickets")
 
 
 # ---------------------------------------------------------------- innings and records
@@ -479,7 +484,7 @@ def dedup_performances_into(spark: SparkSession, tables_dir: str, warehouse: str
     return replace_table(spark, warehouse, "performances", dedup_performances(t.performances))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 PLAYER_BATTING_SUMMARY_SQL = f"""
 SELECT player_id, COUNT(*) AS innings, CAST(SUM(runs_scored) AS BIGINT) AS runs,

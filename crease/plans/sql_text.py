@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments for the reference statements of the queries."""
+"""Shared DuckDB SQL fragments used by the DuckDB statements of the query results."""
 
 # UTC date of a raw match-date text, NULL when unusable (DuckDB dialect).
 # Use with str.format(col=...).

@@ -163,7 +163,7 @@ def feed_status_windows_stream_job(spark: SparkSession, tables_dir: str) -> Data
     return feed_status_windows_stream(spark, tables_dir)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 def _feed_sql() -> str:
     from crease.plans.feeds import _FEED_SQL

@@ -15,7 +15,7 @@ from crease.operators.ids import assign_consecutive_ids
 from crease.plans import ingest
 from crease.schemas import MATCH_REQUESTS, PLAYERS, PLAYER_REQUESTS, ROSTER_LINES
 from crease.sources.roster import roster_rejects
-from tests import roster_reference as ref
+from tests import roster_rules as ref
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])

@@ -82,7 +82,7 @@ IDS = [fn.__name__.removesuffix("_job") for fn, _ in CASES]
 
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, small_dir, odd_dir, job, sql, which):
+def test_matches_duckdb_statement(spark, small_dir, odd_dir, job, sql, which):
     tables_dir = small_dir if which == "small" else odd_dir
     assert_same_rows(job(spark, tables_dir), duck_for(tables_dir), sql)
 
