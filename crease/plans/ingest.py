@@ -172,24 +172,45 @@ def insert_matches_into(spark: SparkSession, requests: DataFrame, warehouse: str
                          _matches_from_requests)
 
 
+REQUEST_FIELDS = ("description", "team1_id", "team2_id", "venue_id", "match_date", "match_type", "status")
+
+
 def match_request_duplicates(requests: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Requests repeating an earlier identical one within ``window_seconds``,
     with the first request of their chain of repeats.
 
-    Identical requests are grouped on the seven form fields (NULL equal to
-    NULL); inside a group, a request repeats when the previous one was sent at
-    most ``window_seconds`` earlier.
+    Identical requests share the seven form fields (NULL equal to NULL, held
+    as one JSON key). Inside such a group, in (submitted_at, request_id)
+    order, a request repeats when the one before it was sent at most
+    ``window_seconds`` earlier; a chain runs from a non-repeat to the next.
+    Windows are partitioned by (group, submission day), so one very common
+    request is never gathered into a single task: a per-(group, day) table
+    carries the last submission time and the last chain start across day
+    boundaries.
     """
-    fields = ["description", "team1_id", "team2_id", "venue_id", "match_date", "match_type", "status"]
-    w = Window.partitionBy(*fields).orderBy("submitted_at", "request_id")
-    gap = F.unix_micros("submitted_at") - F.unix_micros(F.lag("submitted_at").over(w))
-    marked = requests.select(*fields, "request_id", "submitted_at",
-                             F.coalesce(gap <= window_seconds * 1_000_000, F.lit(False)).alias("_rep"))
-    chained = marked.withColumn("_chain", F.sum(F.when(~F.col("_rep"), 1).otherwise(0)).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    cw = Window.partitionBy(*fields, "_chain").orderBy("submitted_at", "request_id")
-    return (chained.withColumn("original_id", F.first("request_id").over(cw))
-            .where(F.col("_rep")).select("request_id", "original_id"))
+    order = [F.col("submitted_at"), F.col("request_id")]
+    staged = requests.select(
+        F.to_json(F.struct(*REQUEST_FIELDS), {"ignoreNullFields": "false"}).alias("_g"),
+        F.unix_date(F.to_date("submitted_at")).alias("_day"), "request_id", "submitted_at",
+        F.unix_micros("submitted_at").alias("_t"))
+    days = Window.partitionBy("_g").orderBy("_day")
+    day_last = (staged.groupBy("_g", "_day").agg(F.max("_t").alias("_last_t"))
+                .select("_g", "_day", F.lag("_last_t").over(days).alias("_prev_day_t")))
+    within = Window.partitionBy("_g", "_day").orderBy(*order)
+    marked = (staged.join(day_last, ["_g", "_day"])
+              .withColumn("_prev_t", F.coalesce(F.lag("_t").over(within), F.col("_prev_day_t")))
+              .withColumn("_rep", F.coalesce(F.col("_t") - F.col("_prev_t") <= window_seconds * 1_000_000,
+                                             F.lit(False))))
+    starts = (marked.where(~F.col("_rep")).groupBy("_g", "_day")
+              .agg(F.max_by("request_id", F.struct(*order)).alias("_last_start")))
+    carried = (day_last.select("_g", "_day").join(starts, ["_g", "_day"], "left")
+               .select("_g", "_day", F.last("_last_start", ignorenulls=True).over(
+                   days.rowsBetween(Window.unboundedPreceding, -1)).alias("_prior_start")))
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chained = marked.join(carried, ["_g", "_day"]).withColumn(
+        "original_id", F.coalesce(F.last(F.when(~F.col("_rep"), F.col("request_id")), ignorenulls=True).over(upto),
+                                  F.col("_prior_start")))
+    return chained.where(F.col("_rep")).select("request_id", "original_id")
 
 
 # ---------------------------------------------------------------- jobs

@@ -110,3 +110,15 @@ def test_double_submissions_chain_to_the_first(spark):
     out = sorted(tuple(r) for r in ingest.match_request_duplicates(
         spark.createDataFrame(rows, MATCH_REQUESTS)).collect())
     assert out == [(2, 1), (3, 1), (5, 4)]
+
+
+def test_double_submission_chain_across_midnight(spark):
+    t = dt.datetime(2026, 3, 1, 23, 59, 30)
+    rows = [(10, t, None, 1, 2, 3, None, None, None),
+            (11, t + dt.timedelta(seconds=50), None, 1, 2, 3, None, None, None),
+            (12, t + dt.timedelta(seconds=100), None, 1, 2, 3, None, None, None),
+            (13, t + dt.timedelta(days=2), None, 1, 2, 3, None, None, None),
+            (14, t + dt.timedelta(days=2, seconds=1), None, 1, 2, 3, None, None, None)]
+    out = sorted(tuple(r) for r in ingest.match_request_duplicates(
+        spark.createDataFrame(rows, MATCH_REQUESTS)).collect())
+    assert out == [(11, 10), (12, 10), (14, 13)]
