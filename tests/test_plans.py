@@ -62,3 +62,9 @@ def test_declared_unique_scorecards_skip_the_distinct(spark, small_dir, scratch)
     fresh = scorecards.player_batting_summary_job(spark, small_dir)
     assert sorted(map(tuple, scorecards.player_batting_summary(t.performances).collect())) == \
         sorted(map(tuple, fresh.collect()))
+
+
+@pytest.mark.parametrize("job", [c[0] for c in CASES], ids=IDS)
+def test_no_nested_loop_or_cartesian_join(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
