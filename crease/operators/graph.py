@@ -40,7 +40,7 @@ def bipartite_components(memberships: DataFrame, nodes: DataFrame, node: str, gr
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", damping: float = 0.85,
-             tolerance: float = 1e-13, max_rounds: int = 500, rounds_per_check: int = 10) -> DataFrame:
+             tolerance: float = 1e-13, max_rounds: int = 500, rounds_per_check: int = 5) -> DataFrame:
     """PageRank scores of a weighted directed graph (src, dst, weight).
 
     Mass of nodes without out-edges is spread evenly over all nodes, so the

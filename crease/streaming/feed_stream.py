@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.plans.feeds import RECORD_COLUMNS, live_feed_errors
-from crease.session import path_exists
+from crease.session import list_children, path_exists
 from crease.sources.feed import feed_records
 from crease.streaming.common import batch_folder, committed_batches, output_root, stream_table
 
@@ -43,35 +43,43 @@ def _best_per_match(records: DataFrame) -> DataFrame:
 
 
 def live_match_state(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                     files_per_trigger: int | None = 1) -> DataFrame:
+                     files_per_trigger: int | None = 1, buckets: int = 64) -> DataFrame:
     """Maintain the latest feed record of every match, upserted batch by batch.
 
-    Each micro-batch merges its best record per match with the previous
-    snapshot and writes the result as snapshot ``batch_id``; the ordering rule
-    (latest fetch, then payload id, then position) decides every merge, so a
-    late record never replaces one fetched later, and a replayed batch simply
-    rewrites its own snapshot from the one before it.
+    The state table is split into ``buckets`` hash buckets of match id. Each
+    micro-batch takes its best record per match, merges it with the current
+    version of only the buckets it touches, and writes those buckets as
+    version ``batch_id``; untouched buckets keep their current version. The
+    ordering rule (latest fetch, then payload id, then position) decides
+    every merge, so a late record never replaces one fetched later, and a
+    replayed batch rewrites its own version from the versions before it.
     """
     root = output_root(spark, output_dir, "match-state")
-    snapshots = f"{root}/state"
-    made: list[int] = []
+    state = f"{root}/state"
+    made: dict[int, list[int]] = {}
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = _best_per_match(feed_records(batch).where(F.col("match_id").isNotNull())
-                                   .select(*STATE_COLUMNS))
-        earlier = [b for b in committed_batches(spark, snapshots) if b < batch_id]
-        merged = incoming
-        if earlier:
-            previous = spark.read.parquet(batch_folder(snapshots, earlier[-1])).select(*STATE_COLUMNS)
-            merged = _best_per_match(previous.unionByName(incoming))
-        merged.write.mode("overwrite").parquet(batch_folder(snapshots, batch_id))
-        made.append(batch_id)
-        # Snapshots this run wrote and that are now two versions old are dropped.
-        for old in [b for b in made if b < batch_id - 1]:
-            jvm = spark.sparkContext._jvm
-            p = jvm.org.apache.hadoop.fs.Path(batch_folder(snapshots, old))
-            p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-            made.remove(old)
+        incoming = (_best_per_match(feed_records(batch).where(F.col("match_id").isNotNull())
+                                    .select(*STATE_COLUMNS))
+                    .withColumn("bucket", F.pmod(F.xxhash64("match_id"), F.lit(buckets))))
+        # At most ``buckets`` small integers: which state buckets this batch changes.
+        touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
+        current = _bucket_versions(spark, state, below=batch_id)
+        previous = [batch_folder(state, current[b]) + f"/bucket={b}" for b in touched if b in current]
+        merged = incoming.drop("bucket")
+        if previous:
+            merged = _best_per_match(spark.read.parquet(*previous).select(*STATE_COLUMNS).unionByName(merged))
+        (merged.withColumn("bucket", F.pmod(F.xxhash64("match_id"), F.lit(buckets)))
+         .write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(state, batch_id)))
+        # Versions this run wrote that are older than the one just merged are dropped.
+        fs_jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for b in touched:
+            for old in [v for v in made.get(b, []) if v < current.get(b, -1)]:
+                path = fs_jvm.org.apache.hadoop.fs.Path(batch_folder(state, old) + f"/bucket={b}")
+                path.getFileSystem(conf).delete(path, True)
+                made[b].remove(old)
+            made.setdefault(b, []).append(batch_id)
 
     source = stream_table(spark, tables_dir, "feed_payloads", files_per_trigger)
     q = (source.writeStream.foreachBatch(upsert)
@@ -81,12 +89,26 @@ def live_match_state(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return read_match_state(spark, root)
 
 
+def _bucket_versions(spark: SparkSession, state: str, below: int | None = None) -> dict[int, int]:
+    """For every state bucket, the latest committed version (below ``below`` if given)."""
+    latest: dict[int, int] = {}
+    for v in committed_batches(spark, state):
+        if below is not None and v >= below:
+            continue
+        for name in list_children(spark, batch_folder(state, v)):
+            if name.startswith("bucket="):
+                latest[int(name.split("=", 1)[1])] = v
+    return latest
+
+
 def read_match_state(spark: SparkSession, root: str) -> DataFrame:
-    """The current match-state table: the newest complete snapshot."""
-    done = committed_batches(spark, f"{root}/state")
-    if not done:
+    """The current match-state table: the latest version of every bucket."""
+    state = f"{root}/state"
+    current = _bucket_versions(spark, state)
+    if not current:
         return spark.createDataFrame([], feed_state_schema(spark))
-    return spark.read.parquet(batch_folder(f"{root}/state", done[-1])).select(*STATE_COLUMNS)
+    paths = [batch_folder(state, v) + f"/bucket={b}" for b, v in sorted(current.items())]
+    return spark.read.parquet(*paths).select(*STATE_COLUMNS)
 
 
 def feed_state_schema(spark: SparkSession):

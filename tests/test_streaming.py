@@ -36,10 +36,12 @@ def test_feed_stream_survives_restart(spark, scratch, small_dir):
 def test_match_state_equals_batch_choice(spark, scratch, small_dir):
     src = f"{scratch}/in"
     _split_input(spark, small_dir, src, "feed_payloads", "landed_at", 3)
-    state = feed_stream.live_match_state(spark, src, f"{scratch}/state")
-    recs = feeds.live_feed_matches_job(spark, small_dir)
-    assert state.count() == recs.where("match_id is not null").select("match_id").distinct().count()
-    again = feed_stream.live_match_state(spark, src, f"{scratch}/state")
+    state = feed_stream.live_match_state(spark, src, f"{scratch}/state", buckets=4)
+    from crease.sources.feed import feed_records
+    recs = feed_records(read_table(spark, small_dir, "feed_payloads")).where("match_id is not null")
+    expected = feed_stream._best_per_match(recs.select(*feed_stream.STATE_COLUMNS))
+    assert _rows(state) == _rows(expected)
+    again = feed_stream.live_match_state(spark, src, f"{scratch}/state", buckets=4)
     assert _rows(again) == _rows(state)
 
 
