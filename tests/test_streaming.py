@@ -64,3 +64,31 @@ def test_request_stream_matches_batch_validation(spark, scratch, small_dir):
     exp = ingest.validate_match_requests(read_table(spark, small_dir, "match_requests"), "2026-06-01").select(
         "request_id", F.col("reason").isNull().alias("valid"), "reason", "match_date")
     assert _rows(got) == _rows(exp)
+
+
+def test_roster_stream_imports_each_file_once(spark, scratch, small_dir):
+    from crease.sources.tables import table_path
+    from crease.streaming.roster_stream import roster_import_stream
+    src = f"{scratch}/in"
+    lines = read_table(spark, small_dir, "roster_lines")
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    half = set(files[: len(files) // 2])
+    lines.where(F.col("file_name").isin(half)).coalesce(1).write.parquet(f"{src}/roster_lines.parquet")
+    wh = f"{scratch}/wh"
+    players = read_table(spark, small_dir, "players")
+    players.write.parquet(table_path(wh, "players"))
+    before = players.agg(F.max("id")).first()[0]
+    roster_import_stream(spark, src, wh, f"{scratch}/out")
+    lines.where(~F.col("file_name").isin(half)).coalesce(1).write.mode("append").parquet(
+        f"{src}/roster_lines.parquet")
+    out = roster_import_stream(spark, src, wh, f"{scratch}/out")
+    batch = ingest.import_players_job(spark, small_dir)
+    assert out.count() == batch.count()
+    def names(df):
+        return sorted(repr((r.first_name, r.last_name, r.country, r.playing_role)) for r in df.collect())
+    assert names(out) == names(batch)
+    ids = [r.id for r in out.collect()]
+    assert len(set(ids)) == len(ids) and min(ids) > before
+    per_file = out.groupBy("file_name").agg(F.min("id").alias("lo"), F.max("id").alias("hi"),
+                                            F.count("*").alias("n")).collect()
+    assert all(r.hi - r.lo + 1 == r.n for r in per_file)
