@@ -42,3 +42,14 @@ def parse_match_date(text: Column | str) -> Column:
 def is_valid_match_date(text: Column | str) -> Column:
     """True when the text parses to a date, false otherwise (NULL text is false)."""
     return parse_match_date(text).isNotNull()
+
+
+def days_ago(days: int, as_of: Column | None = None) -> Column:
+    """The date ``days`` before ``as_of`` (a DATE column; today in UTC when None)."""
+    return F.date_sub(F.current_date() if as_of is None else as_of, days)
+
+
+def iso_date(date: Column | str, as_of: Column | None = None) -> Column:
+    """A date as ``YYYY-MM-DD`` text; a NULL date becomes ``as_of`` (today when None)."""
+    d = _as_column(date)
+    return F.date_format(F.coalesce(d, F.current_date() if as_of is None else as_of), "yyyy-MM-dd")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from crease.functions import parse_match_date
+from crease.functions import iso_date, parse_match_date
 from crease.operators.ids import assign_consecutive_ids, next_id_base
 from crease.operators.rows import first_per_key
 from crease.plans.common import as_of_column
@@ -149,7 +149,7 @@ def _matches_from_requests(valid: DataFrame, base: int) -> DataFrame:
              "toss_winner_id": "bigint", "toss_decision": "string"}
     return numbered.select(
         "request_id", "id", "description", "team1_id", "team2_id", "venue_id",
-        F.date_format("match_date", "yyyy-MM-dd").alias("match_date"), "match_type", "status",
+        iso_date("match_date").alias("match_date"), "match_type", "status",
         *[F.lit(None).cast(t).alias(c) for c, t in nulls.items()])
 
 

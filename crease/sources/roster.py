@@ -86,3 +86,17 @@ def roster_rejects(lines: DataFrame) -> DataFrame:
     missing = (roster_rows(lines).where(F.col("name").isNull())
                .select("file_name", "line_no", F.lit("missing name").alias("reason")))
     return no_name.unionByName(missing)
+
+
+def roster_lines_from_files(spark, path: str) -> DataFrame:
+    """Read uploaded roster CSV files into the line table (file_name, line_no, line).
+
+    Each file is read whole, so its lines keep their order and numbers; roster
+    uploads are small files, and every file is still read by its own task.
+    A trailing line break does not add an empty last line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("_text"))
+    lines = files.select("file_name", F.posexplode(F.split(F.regexp_replace("_text", r"\r?\n$", ""),
+                                                           r"\r?\n")).alias("_i", "line"))
+    return lines.select("file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")

@@ -122,3 +122,16 @@ def test_double_submission_chain_across_midnight(spark):
     out = sorted(tuple(r) for r in ingest.match_request_duplicates(
         spark.createDataFrame(rows, MATCH_REQUESTS)).collect())
     assert out == [(11, 10), (12, 10), (14, 13)]
+
+
+def test_roster_lines_from_files(spark, scratch):
+    from crease.sources.roster import roster_lines_from_files
+    # A made-up uploaded roster.
+    with open(f"{scratch}/team.csv", "w") as fh:
+        fh.write('Player,Country\n"Roy, Ana",India\n\nBo Lee,NA\n')
+    lines = roster_lines_from_files(spark, scratch)
+    assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == \
+        [(1, "Player,Country"), (2, '"Roy, Ana",India'), (3, ""), (4, "Bo Lee,NA")]
+    players = spark.createDataFrame([], PLAYERS)
+    out = sorted(tuple(r)[1:5] for r in ingest.import_players(lines, players).collect())
+    assert out == [("Bo", "Lee", None, None), ("Roy,", "Ana", "India", None)]
