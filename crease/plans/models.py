@@ -15,6 +15,7 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from crease.functions import balls_from_overs, full_name
 from crease.plans.common import dated_matches, unique_performances
@@ -130,6 +131,47 @@ def player_style_clusters(performances: DataFrame, players: DataFrame, k: int =
                     *PROFILE_FEATURES))
 
 
+def team_strength_ratings(matches: DataFrame, teams: DataFrame, reg: float = 0.01) -> DataFrame:
+    """Team strengths fitted to all decided completed matches (a Bradley-Terry model).
+
+    A logistic regression on one-hot team identities - one block for the
+    first-named side, one for the second - learns how each team's presence
+    moves the odds that the first-named side wins; a team's strength is the
+    mean of its two effects (the second with its sign turned). Unlike a
+    sequential rating replay, the fit is a distributed optimisation over the
+    whole table. Returns team_id, strength (log-odds scale, centred on 0),
+    rank (1 is strongest, ties by team id) and matches.
+    """
+    spark = matches.sparkSession
+    data = labelled_matches(matches, teams)
+    index = teams.select(F.col("id").alias("team_id")).distinct().withColumn(
+        "idx", F.row_number().over(Window.orderBy("team_id")).cast("double") - 1)
+    i1 = index.select(F.col("team_id").alias("team1_id"), F.col("idx").alias("i1"))
+    i2 = index.select(F.col("team_id").alias("team2_id"), F.col("idx").alias("i2"))
+    feats = data.join(i1, "team1_id").join(i2, "team2_id")
+    encoder = OneHotEncoder(inputCols=["i1", "i2"], outputCols=["_h1", "_h2"], dropLast=False)
+    encoder.setHandleInvalid("keep")
+    stages = [encoder, VectorAssembler(inputCols=["_h1", "_h2"], outputCol="features"),
+              LogisticRegression(maxIter=200, regParam=reg, elasticNetParam=0.0)]
+    model = Pipeline(stages=stages).fit(feats)
+    beta = model.stages[-1].coefficients.toArray().tolist()
+    # The model's coefficient vector: one entry per team and side (bounded by the teams table).
+    width = len(beta) // 2
+    coef = spark.createDataFrame([(float(i), beta[i], beta[width + i]) for i in range(width)],
+                                 "idx double, b1 double, b2 double")
+    played = (data.select(F.explode(F.array("team1_id", "team2_id")).alias("team_id"))
+              .groupBy("team_id").agg(F.count(F.lit(1)).alias("matches")))
+    raw = (index.join(coef, "idx", "left").join(played, "team_id", "left")
+           .select("team_id", ((F.coalesce("b1", F.lit(0.0)) - F.coalesce("b2", F.lit(0.0))) / 2).alias("s"),
+                   F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches")))
+    # Teams-table-sized windows: centre the strengths and rank them.
+    everything = Window.partitionBy()
+    centred = raw.withColumn("strength", F.col("s") - F.avg("s").over(everything))
+    order = Window.orderBy(F.col("strength").desc(), F.col("team_id").asc())
+    return centred.select("team_id", "strength", F.row_number().over(order).cast("int").alias("rank"),
+                          "matches")
+
+
 # ---------------------------------------------------------------- jobs
 
 def match_outcome_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,6 +184,11 @@ def player_role_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_role_model(t.players, t.performances)
 
 
+def team_strength_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = CricketTables(spark, tables_dir)
+    return team_strength_ratings(t.matches, t.teams)
+
+
 def player_style_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = CricketTables(spark, tables_dir)
     return player_style_clusters(t.performances, t.players)

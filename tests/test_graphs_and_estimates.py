@@ -113,3 +113,13 @@ def test_quantiles_within_rank_error(spark, small_dir):
             below = sum(x < v for x in vals)
             at_or_below = sum(x <= v for x in vals)
             assert below <= (quant + 0.01) * len(vals) and at_or_below >= (quant - 0.01) * len(vals)
+
+
+def test_team_strengths_follow_win_rates(spark, odd_dir):
+    from crease.plans import models, teams
+    strengths = models.team_strength_ratings_job(spark, odd_dir)
+    rates = (teams.team_records_job(spark, odd_dir).groupBy("team_id")
+             .agg((F.sum("won") / F.sum("played")).alias("rate")))
+    assert strengths.count() == spark.read.parquet(f"{odd_dir}/teams.parquet").count()
+    assert strengths.join(rates, "team_id").stat.corr("strength", "rate") > 0.9
+    assert sorted(r["rank"] for r in strengths.collect()) == list(range(1, strengths.count() + 1))

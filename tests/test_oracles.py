@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from crease.plans import (approx, careers, catalog, exports, feeds, ingest, leaderboards, players,
-                          scorecards, teams)
+                          scorecards, splits, teams)
 from crease.streaming import feed_stream, requests_stream
 from tests.conftest import assert_same_rows, duck_for
 
@@ -75,6 +75,9 @@ CASES = [
     (feed_stream.live_match_state_job, feed_stream.LIVE_MATCH_STATE_SQL),
     (feed_stream.feed_status_windows_stream_job, feed_stream.FEED_STATUS_WINDOWS_STREAM_SQL),
     (requests_stream.match_request_stream_job, requests_stream.MATCH_REQUEST_STREAM_SQL),
+    (splits.bowler_economy_by_format_job, splits.BOWLER_ECONOMY_BY_FORMAT_SQL),
+    (splits.player_form_by_venue_job, splits.PLAYER_FORM_BY_VENUE_SQL),
+    (splits.match_results_job, splits.MATCH_RESULTS_SQL),
 ]
 
 IDS = [fn.__name__.removesuffix("_job") for fn, _ in CASES]
