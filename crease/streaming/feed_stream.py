@@ -188,8 +188,8 @@ def feed_status_windows_stream_job(spark: SparkSession, tables_dir: str) -> Data
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 def _feed_sql() -> str:
-    from crease.plans.feeds import _FEED_SQL
-    return _FEED_SQL
+    from crease.plans.feeds import FEED_RECORDS_SQL
+    return FEED_RECORDS_SQL
 
 
 LIVE_MATCH_STATE_SQL = _feed_sql() + """

@@ -135,3 +135,21 @@ def test_roster_lines_from_files(spark, scratch):
     players = spark.createDataFrame([], PLAYERS)
     out = sorted(tuple(r)[1:5] for r in ingest.import_players(lines, players).collect())
     assert out == [("Bo", "Lee", None, None), ("Roy,", "Ana", "India", None)]
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 9])
+def test_first_per_key_ignores_partitioning(spark, partitions):
+    from crease.operators.rows import first_per_key
+    rows = [(k % 5, f"v{i}", i) for i, k in enumerate(range(200))]
+    df = spark.createDataFrame(rows, "k long, v string, o long").repartition(partitions)
+    got = sorted(tuple(r) for r in first_per_key(df, ["k"], ["o"]).collect())
+    assert got == [(k, f"v{k}", k) for k in range(5)]
+
+
+def test_append_rows_fills_omitted_columns(spark, scratch):
+    from crease.sources.store import append_rows, create_tables, read_stored
+    create_tables(spark, scratch).collect()
+    append_rows(spark.createDataFrame([(5, "Ana")], "id long, first_name string"), scratch, "players")
+    append_rows(spark.createDataFrame([], "id long"), scratch, "players")
+    assert [tuple(r) for r in read_stored(spark, scratch, "players").collect()] == [
+        (5, "Ana", None, None, None, None, None)]
