@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.plans.feeds import RECORD_COLUMNS, live_feed_errors
+from crease.plans.feeds import RECORD_COLUMNS
 from crease.session import list_children, path_exists
-from crease.sources.feed import feed_records
+from crease.sources.feed import classify_payloads, feed_records, records_of_classified
 from crease.streaming.common import batch_folder, committed_batches, output_root, stream_table
 
 STATE_COLUMNS = ("match_id", "payload_id", "position", "fetched_at", "description", "team1", "team2",
@@ -18,21 +18,46 @@ def live_feed_stream(spark: SparkSession, tables_dir: str, output_dir: str | Non
                      files_per_trigger: int | None = 1) -> tuple[DataFrame, DataFrame]:
     """Turn newly landed responses into a match table and an error table.
 
-    Both sinks are Parquet file sinks with their own checkpoints under
-    ``output_dir``, so a stop and restart at any point resumes where the
-    committed batches end and writes every row exactly once. Returns the
-    (matches, errors) tables as read back after all available input passed.
+    Each micro-batch is classified once and kept in memory while both
+    outputs are written, each under the batch's own folder; a replayed batch
+    overwrites its folders, so after a stop and restart at any point every
+    row is present exactly once. Returns the (matches, errors) tables of all
+    completely written batches.
     """
     root = output_root(spark, output_dir, "live-feed")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        keep = [c for c in batch.columns if c != "payload"]
+        classified = classify_payloads(batch).persist()
+        try:
+            (records_of_classified(classified, keep).select(*RECORD_COLUMNS)
+             .write.mode("overwrite").parquet(batch_folder(f"{root}/feed_matches", batch_id)))
+            (classified.where(F.col("kind").isNotNull())
+             .select("payload_id", "source", "fetched_at", "kind", "message")
+             .write.mode("overwrite").parquet(batch_folder(f"{root}/feed_errors", batch_id)))
+        finally:
+            classified.unpersist()
+
     source = stream_table(spark, tables_dir, "feed_payloads", files_per_trigger)
-    sinks = {"feed_matches": feed_records(source).select(*RECORD_COLUMNS),
-             "feed_errors": live_feed_errors(source)}
-    for name, df in sinks.items():
-        q = (df.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{root}/_checkpoints/{name}")
-             .trigger(availableNow=True).start(f"{root}/{name}"))
-        q.awaitTermination()
-    return spark.read.parquet(f"{root}/feed_matches"), spark.read.parquet(f"{root}/feed_errors")
+    q = (source.writeStream.foreachBatch(handle)
+         .option("checkpointLocation", f"{root}/_checkpoints/feed")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return (read_batches(spark, f"{root}/feed_matches", MATCH_ROWS),
+            read_batches(spark, f"{root}/feed_errors", ERROR_ROWS))
+
+
+MATCH_ROWS = ("payload_id bigint, position int, match_id bigint, description string, team1 string, "
+              "team2 string, venue string, status string, score string")
+ERROR_ROWS = "payload_id bigint, source string, fetched_at timestamp, kind string, message string"
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of every completely written batch folder under ``folder``."""
+    paths = [batch_folder(folder, b) for b in committed_batches(spark, folder)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _best_per_match(records: DataFrame) -> DataFrame:
