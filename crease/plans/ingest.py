@@ -23,7 +23,7 @@ from crease.plans.common import as_of_column
 from crease.plans.sql_text import MATCH_DATE_SQL
 from crease.schemas import FORMATS, MATCH_STATUSES
 from crease.sources import roster
-from crease.sources.store import append_logged, read_stored
+from crease.sources.store import append_logged, append_new, read_stored
 from crease.sources.tables import CricketTables
 
 PLAYER_COLUMNS = ("id", "first_name", "last_name", "country", "playing_role", "batting_style",
@@ -77,7 +77,7 @@ def import_rosters_into(spark: SparkSession, lines: DataFrame, warehouse: str,
 
     Each file is imported once: files already in the ``roster_imports`` log
     are skipped, so a rerun appends nothing twice. Rejected files and lines
-    are appended to ``roster_rejects``. Returns the logged rows of the given
+    are added to ``roster_rejects``, each once. Returns the logged rows of the given
     files (file_name, line_no and the player columns).
     """
     pending_files = lines.select("file_name").distinct()
@@ -90,8 +90,8 @@ def import_rosters_into(spark: SparkSession, lines: DataFrame, warehouse: str,
         return roster_new_players(pending_lines, base)
 
     logged = append_logged(spark, warehouse, "players", "roster_imports", pending_files, ["file_name"], make)
-    (roster.roster_rejects(lines).write.mode("overwrite")
-     .parquet(f"{warehouse.rstrip('/')}/roster_rejects.parquet"))
+    append_new(spark, f"{warehouse.rstrip('/')}/roster_rejects.parquet", roster.roster_rejects(lines),
+               ["file_name", "line_no"])
     return logged
 
 
@@ -165,8 +165,9 @@ def insert_matches_into(spark: SparkSession, requests: DataFrame, warehouse: str
     """Append valid submissions to matches and rejected ones to ``match_request_rejects``,
     each request once."""
     checked = validate_match_requests(requests, as_of)
-    (checked.where(F.col("reason").isNotNull()).select("request_id", "submitted_at", "reason")
-     .write.mode("overwrite").parquet(f"{warehouse.rstrip('/')}/match_request_rejects.parquet"))
+    append_new(spark, f"{warehouse.rstrip('/')}/match_request_rejects.parquet",
+               checked.where(F.col("reason").isNotNull()).select("request_id", "submitted_at", "reason"),
+               ["request_id"])
     valid = checked.where(F.col("reason").isNull()).drop("reason")
     return append_logged(spark, warehouse, "matches", "match_request_log", valid, ["request_id"],
                          _matches_from_requests)

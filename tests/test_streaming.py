@@ -92,3 +92,5 @@ def test_roster_stream_imports_each_file_once(spark, scratch, small_dir):
     per_file = out.groupBy("file_name").agg(F.min("id").alias("lo"), F.max("id").alias("hi"),
                                             F.count("*").alias("n")).collect()
     assert all(r.hi - r.lo + 1 == r.n for r in per_file)
+    rejects = spark.read.parquet(f"{wh}/roster_rejects.parquet")
+    assert _rows(rejects) == _rows(ingest.roster_rejects_job(spark, small_dir))
