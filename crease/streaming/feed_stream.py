@@ -155,7 +155,8 @@ def feed_status_windows_stream(spark: SparkSession, tables_dir: str, output_dir:
     (``lateness`` behind the latest fetch time) passes. Counts are emitted in
     update mode; each batch's updated counts go to their own folder, and the
     final table takes, per window, source and status, the count of the
-    latest batch that touched it.
+    latest batch that touched it. After each run the updates are folded into
+    a snapshot, so the update log does not grow without bound.
     """
     root = output_root(spark, output_dir, "status-windows")
     updates = f"{root}/updates"
@@ -173,26 +174,65 @@ def feed_status_windows_stream(spark: SparkSession, tables_dir: str, output_dir:
                       "source", "status", "records")
          .write.mode("overwrite").parquet(batch_folder(updates, batch_id)))
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(write_updates)
+    made: list[int] = []
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        write_updates(batch, batch_id)
+        made.append(batch_id)
+
+    q = (counts.writeStream.outputMode("update").foreachBatch(record)
          .option("checkpointLocation", f"{root}/_checkpoints/counts")
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    compact_status_windows(spark, root, made)
     return read_status_windows(spark, root)
 
 
+_WINDOW_COUNTS = ("window_start timestamp, window_end timestamp, source string, status string, "
+                  "records bigint")
+
+
+def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    done = committed_batches(spark, f"{root}/snapshots")
+    return done[-1] if done else None
+
+
 def read_status_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Final counts: per window, source and status the count of its latest update."""
-    updates = f"{root}/updates"
-    if not path_exists(spark, updates) or not committed_batches(spark, updates):
-        from pyspark.sql import types as T
-        return spark.createDataFrame([], T.StructType([
-            T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-            T.StructField("source", T.StringType()), T.StructField("status", T.StringType()),
-            T.StructField("records", T.LongType())]))
-    u = spark.read.parquet(updates)
-    latest = u.groupBy("window_start", "window_end", "source", "status").agg(
-        F.max_by("records", "batch_id").alias("records"))
-    return latest.where(F.col("records") > 0)
+    """Final counts: the latest compacted snapshot, overlaid by any newer batch updates."""
+    upto = _latest_snapshot(spark, root)
+    keys = ["window_start", "window_end", "source", "status"]
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.schema(_WINDOW_COUNTS).parquet(batch_folder(f"{root}/snapshots", upto))
+                     .withColumn("batch_id", F.lit(upto).cast("bigint")))
+    newer = [b for b in committed_batches(spark, f"{root}/updates") if upto is None or b > upto]
+    for b in newer:
+        parts.append(spark.read.schema(_WINDOW_COUNTS).parquet(batch_folder(f"{root}/updates", b))
+                     .withColumn("batch_id", F.lit(b).cast("bigint")))
+    if not parts:
+        return spark.createDataFrame([], _WINDOW_COUNTS)
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    latest = u.groupBy(*keys).agg(F.max_by("records", "batch_id").alias("records"))
+    return latest.where(F.col("records") > 0).select(*keys, "records")
+
+
+def compact_status_windows(spark: SparkSession, root: str, made: list[int]) -> None:
+    """Fold the committed batch updates into a new snapshot named by the last
+    batch, then drop the update folders this run wrote that the snapshot covers."""
+    updates = committed_batches(spark, f"{root}/updates")
+    upto = _latest_snapshot(spark, root)
+    if not updates or (upto is not None and updates[-1] <= upto):
+        return
+    last = updates[-1]
+    read_status_windows(spark, root).write.mode("overwrite").parquet(batch_folder(f"{root}/snapshots", last))
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for b in made:
+        if b <= last:
+            path = jvm.org.apache.hadoop.fs.Path(batch_folder(f"{root}/updates", b))
+            path.getFileSystem(conf).delete(path, True)
 
 
 # ---------------------------------------------------------------- jobs

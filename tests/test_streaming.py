@@ -49,6 +49,8 @@ def test_status_windows_drop_redeliveries(spark, scratch, small_dir):
     src = f"{scratch}/in"
     _split_input(spark, small_dir, src, "feed_payloads", "landed_at", 2)
     got = feed_stream.feed_status_windows_stream(spark, src, f"{scratch}/w")
+    again = feed_stream.feed_status_windows_stream(spark, src, f"{scratch}/w")
+    assert _rows(again) == _rows(got)
     total = got.agg(F.sum("records")).first()[0]
     payloads = read_table(spark, small_dir, "feed_payloads")
     firsts = payloads.groupBy("source", "fetched_at", "payload").agg(F.min("payload_id").alias("payload_id"))
@@ -94,3 +96,15 @@ def test_roster_stream_imports_each_file_once(spark, scratch, small_dir):
     assert all(r.hi - r.lo + 1 == r.n for r in per_file)
     rejects = spark.read.parquet(f"{wh}/roster_rejects.parquet")
     assert _rows(rejects) == _rows(ingest.roster_rejects_job(spark, small_dir))
+
+
+def test_status_windows_continue_after_compaction(spark, scratch, small_dir):
+    payloads = read_table(spark, small_dir, "feed_payloads")
+    cut = payloads.approxQuantile("payload_id", [0.5], 0.0)[0]
+    src = f"{scratch}/in/feed_payloads.parquet"
+    payloads.where(F.col("payload_id") <= cut).coalesce(1).write.parquet(src)
+    feed_stream.feed_status_windows_stream(spark, f"{scratch}/in", f"{scratch}/w")
+    payloads.where(F.col("payload_id") > cut).coalesce(1).write.mode("append").parquet(src)
+    got = feed_stream.feed_status_windows_stream(spark, f"{scratch}/in", f"{scratch}/w")
+    once = feed_stream.feed_status_windows_stream(spark, small_dir, f"{scratch}/once")
+    assert _rows(got) == _rows(once)
