@@ -67,3 +67,12 @@ def approx_most_active_players_job(spark: SparkSession, tables_dir: str, k: int
 def sample_performances_job(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                             seed: int = 42) -> DataFrame:
     return sample_performances(CricketTables(spark, tables_dir).performances, fraction, seed)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the results
+
+# The most-active count is exact, so it can be stated directly.
+APPROX_MOST_ACTIVE_PLAYERS_SQL = """
+SELECT player_id, CAST(COUNT(*) AS DOUBLE) AS estimate FROM performances
+WHERE player_id IS NOT NULL GROUP BY player_id ORDER BY estimate DESC, player_id LIMIT 20
+"""

@@ -78,6 +78,7 @@ CASES = [
     (splits.bowler_economy_by_format_job, splits.BOWLER_ECONOMY_BY_FORMAT_SQL),
     (splits.player_form_by_venue_job, splits.PLAYER_FORM_BY_VENUE_SQL),
     (splits.match_results_job, splits.MATCH_RESULTS_SQL),
+    (approx.approx_most_active_players_job, approx.APPROX_MOST_ACTIVE_PLAYERS_SQL),
 ]
 
 IDS = [fn.__name__.removesuffix("_job") for fn, _ in CASES]
