@@ -295,3 +295,58 @@ SELECT request_id, first_value(request_id) OVER (
          ORDER BY submitted_at, request_id) AS original_id
 FROM c QUALIFY rep
 """
+
+# Roster lines parsed into named rows, in DuckDB's dialect: fields split as in
+# crease.sources.roster, white space as Python's str.split sees it.
+ROSTER_ROWS_SQL = r"""
+WITH l AS (SELECT file_name, line_no, line,
+                  regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw FROM roster_lines),
+     f AS (SELECT file_name, line_no, line,
+                  [CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                        THEN replace(x[2:-2], '""', '"') ELSE x END FOR x IN raw] AS fields FROM l),
+     h AS (SELECT file_name, [lower(x) FOR x IN fields] AS hdr FROM f WHERE line_no = 1),
+     p AS (SELECT file_name,
+                  list_min([q FOR q IN [list_position(hdr, 'player'), list_position(hdr, 'name'),
+                                        list_position(hdr, 'player_name')] IF q IS NOT NULL AND q > 0]) AS name_pos,
+                  list_min([q FOR q IN [list_position(hdr, 'country')] IF q IS NOT NULL AND q > 0]) AS country_pos,
+                  list_min([q FOR q IN [list_position(hdr, 'role'), list_position(hdr, 'playing_role')]
+                            IF q IS NOT NULL AND q > 0]) AS role_pos
+           FROM h),
+     c AS (SELECT f.file_name, f.line_no, p.name_pos,
+                  CASE WHEN f.fields[p.name_pos] NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None')
+                       THEN f.fields[p.name_pos] END AS name,
+                  CASE WHEN f.fields[p.country_pos] NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None')
+                       THEN f.fields[p.country_pos] END AS country,
+                  CASE WHEN f.fields[p.role_pos] NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None')
+                       THEN f.fields[p.role_pos] END AS playing_role
+           FROM f JOIN p ON p.file_name = f.file_name
+           WHERE f.line_no > 1 AND f.line <> '' AND p.name_pos IS NOT NULL),
+     t AS (SELECT *, [x FOR x IN regexp_split_to_array(name,
+                  '[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')
+                  IF x <> ''] AS tokens FROM c WHERE name IS NOT NULL),
+     r AS (SELECT file_name, line_no, coalesce(tokens[1], name) AS first_name,
+                  array_to_string(tokens[2:], ' ') AS last_name, country, playing_role FROM t)
+"""
+
+IMPORT_PLAYERS_SQL = ROSTER_ROWS_SQL + """
+, k AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY file_name, first_name, last_name ORDER BY line_no) = 1)
+SELECT (SELECT coalesce(MAX(id), 0) FROM players) + row_number() OVER (ORDER BY file_name, line_no) AS id,
+       first_name, last_name, country, playing_role, CAST(NULL AS VARCHAR) AS batting_style,
+       CAST(NULL AS VARCHAR) AS bowling_style
+FROM k
+"""
+
+IMPORT_PLAYERS_SKIP_EXISTING_SQL = ROSTER_ROWS_SQL + """
+, k AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY first_name, last_name ORDER BY file_name, line_no) = 1),
+  n AS (SELECT * FROM k WHERE NOT EXISTS (SELECT 1 FROM players pl WHERE pl.first_name = k.first_name
+                                                                AND pl.last_name = k.last_name))
+SELECT (SELECT coalesce(MAX(id), 0) FROM players) + row_number() OVER (ORDER BY file_name, line_no) AS id,
+       first_name, last_name, country, playing_role, CAST(NULL AS VARCHAR) AS batting_style,
+       CAST(NULL AS VARCHAR) AS bowling_style
+FROM n
+"""
+
+ROSTER_REJECTS_SQL = ROSTER_ROWS_SQL + """
+SELECT file_name, CAST(1 AS BIGINT) AS line_no, 'no name column' AS reason FROM p WHERE name_pos IS NULL
+UNION ALL SELECT file_name, line_no, 'missing name' FROM c WHERE name IS NULL
+"""

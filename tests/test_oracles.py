@@ -79,6 +79,9 @@ CASES = [
     (splits.player_form_by_venue_job, splits.PLAYER_FORM_BY_VENUE_SQL),
     (splits.match_results_job, splits.MATCH_RESULTS_SQL),
     (approx.approx_most_active_players_job, approx.APPROX_MOST_ACTIVE_PLAYERS_SQL),
+    (ingest.import_players_job, ingest.IMPORT_PLAYERS_SQL),
+    (ingest.import_players_skip_existing_job, ingest.IMPORT_PLAYERS_SKIP_EXISTING_SQL),
+    (ingest.roster_rejects_job, ingest.ROSTER_REJECTS_SQL),
 ]
 
 IDS = [fn.__name__.removesuffix("_job") for fn, _ in CASES]
