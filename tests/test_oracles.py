@@ -61,6 +61,7 @@ CASES = [
     (players.referential_integrity_report_job, players.REFERENTIAL_INTEGRITY_REPORT_SQL),
     (feeds.live_feed_matches_job, feeds.LIVE_FEED_MATCHES_SQL),
     (feeds.live_feed_errors_job, feeds.LIVE_FEED_ERRORS_SQL),
+    (feeds.live_match_detail_job, feeds.LIVE_MATCH_DETAIL_SQL),
     (feeds.feed_current_snapshot_job, feeds.FEED_CURRENT_SNAPSHOT_SQL),
     (feeds.feed_status_changes_job, feeds.FEED_STATUS_CHANGES_SQL),
     (feeds.feed_redeliveries_job, feeds.FEED_REDELIVERIES_SQL),
