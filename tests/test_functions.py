@@ -93,3 +93,50 @@ def test_trim_unicode(spark):
 ])
 def test_csv_fields(spark, line, fields):
     assert _one(spark, csv_fields, line) == fields
+
+
+def _python_match_date(text):
+    """The match-date rule in plain Python: ISO date, optional time, optional zone, UTC day."""
+    import re
+    if text is None or not re.fullmatch(
+            r"\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?", text):
+        return None
+    try:
+        day = dt.date.fromisoformat(text[:10])
+    except ValueError:
+        return None
+    if len(text) == 10:
+        return day
+    rest = text[11:]
+    m = re.fullmatch(r"(\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}(?::?\d{2})?)?", rest)
+    hh, mm, ss, zone = int(m.group(1)), int(m.group(2)), int(m.group(3) or 0), m.group(5)
+    if hh > 23 or mm > 59 or ss > 59:
+        return None
+    moment = dt.datetime.combine(day, dt.time(hh, mm, ss))
+    if zone and zone != "Z":
+        sign = 1 if zone[0] == "+" else -1
+        digits = zone[1:].replace(":", "")
+        offset = dt.timedelta(hours=int(digits[:2]), minutes=int(digits[2:] or 0))
+        if offset >= dt.timedelta(hours=18, minutes=1):
+            return None
+        moment -= sign * offset
+    return moment.date()
+
+
+DATE_TEXT = st.one_of(
+    st.builds(lambda y, m, d: f"{y:04d}-{m:02d}-{d:02d}", st.integers(1990, 2030), st.integers(0, 13),
+              st.integers(0, 32)),
+    st.builds(lambda y, m, d, sep, h, mi, s, z: f"{y:04d}-{m:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{z}",
+              st.integers(2015, 2027), st.integers(1, 12), st.integers(1, 31), st.sampled_from([" ", "T"]),
+              st.integers(0, 23), st.integers(0, 59), st.integers(0, 59),
+              st.sampled_from(["", "Z", "+10:00", "-05:00", "+05:30", "-11:00", "+14:00"])),
+    st.sampled_from(["tbc", "2019-3-7", "07/03/2019", "2024", "", "2024-01-05Z", "2024-01-05 1"]),
+)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(DATE_TEXT, min_size=1, max_size=20))
+def test_parse_match_date_agrees_with_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(parse_match_date(F.col("v"))).collect()]
+    assert got == [_python_match_date(t) for t in texts]

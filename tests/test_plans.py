@@ -68,3 +68,11 @@ def test_declared_unique_scorecards_skip_the_distinct(spark, small_dir, scratch)
 def test_no_nested_loop_or_cartesian_join(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_spread_input_leaves_wide_inputs_alone(spark):
+    from crease.operators.rows import spread_input
+    wide = spark.range(0, 1000, numPartitions=16)
+    assert spread_input(wide, 8) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread_input(narrow, 8).rdd.getNumPartitions() == 8
