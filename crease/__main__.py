@@ -39,11 +39,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     job = find_job(args.query)
     if job is None:
         parser.error(f"unknown query {args.query!r}")
-    spark = SparkSession.builder.appName(f"crease {args.query}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"crease {args.query}")
+             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     result = job(spark, args.tables_dir)
     if args.output:
         writer = result.write.mode("errorifexists")
