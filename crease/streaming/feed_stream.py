@@ -131,12 +131,13 @@ def read_match_state(spark: SparkSession, root: str) -> DataFrame:
     state = f"{root}/state"
     current = _bucket_versions(spark, state)
     if not current:
-        return spark.createDataFrame([], feed_state_schema(spark))
+        return spark.createDataFrame([], feed_state_schema())
     paths = [batch_folder(state, v) + f"/bucket={b}" for b, v in sorted(current.items())]
     return spark.read.parquet(*paths).select(*STATE_COLUMNS)
 
 
-def feed_state_schema(spark: SparkSession):
+def feed_state_schema():
+    """Schema of the match-state table."""
     from pyspark.sql import types as T
     return T.StructType([
         T.StructField("match_id", T.LongType()), T.StructField("payload_id", T.LongType()),
