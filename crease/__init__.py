@@ -15,6 +15,8 @@ Layout:
   consecutive ids, top-k, two-level running totals, graph iterations).
 * ``crease.plans``     - the end-to-end queries and jobs.
 * ``crease.streaming`` - Structured Streaming versions of the ingest jobs.
+
+``python -m crease NAME TABLES_DIR`` runs one query from the command line.
 """
 
 __version__ = "0.1.0"
