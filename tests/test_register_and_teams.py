@@ -28,3 +28,18 @@ def test_home_advantage_needs_exactly_one_home_side(spark):
                                for i, a, b, ven, ty, st, w in rows], MATCHES)
     out = {r.format: (r.matches, r.home_wins, r.home_win_share) for r in teams.home_advantage(m, t, v).collect()}
     assert out == {"ODI": (2, 1, 0.5), "Test": (1, 0, 0.0)}
+
+
+def test_team_records_and_head_to_head(spark):
+    t = spark.createDataFrame([(1, "A XI", "A"), (2, "B XI", "B")], TEAMS)
+    rows = [(1, 1, 2, "ODI", "completed", 1), (2, 1, 2, "ODI", "completed", None),
+            (3, 1, 1, "ODI", "completed", 1), (4, 2, 1, "ODI", "completed", 9),
+            (5, 1, 2, "ODI", "Completed", 2), (6, 1, 2, "T20", "completed", 2)]
+    m = spark.createDataFrame([(i, None, a, b, None, None, ty, st, w, None, None, None, None)
+                               for i, a, b, ty, st, w in rows], MATCHES)
+    rec = {(r.team_id, r.format): (r.played, r.won, r.lost, r.no_result)
+           for r in teams.team_records(m, t).collect()}
+    assert rec == {(1, "ODI"): (4, 2, 1, 1), (2, "ODI"): (3, 0, 2, 1)}
+    h2h = [tuple(r) for r in teams.head_to_head(m, t).collect()]
+    # All formats count here, so the T20 win of team 2 is a team_b win.
+    assert h2h == [(1, 2, 4, 1, 1, 2)]
