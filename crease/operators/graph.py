@@ -9,34 +9,51 @@ from pyspark.sql.window import Window
 from crease.session import checkpoint_root
 
 
-def bipartite_components(memberships: DataFrame, nodes: DataFrame, node: str, group: str,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Connected components of an undirected graph given as edges.
+
+    Every round points each node at the smallest neighbour of its neighbours
+    (a large-star and a small-star step), which at least halves long chains,
+    and the loop runs until the edges no longer change. A step is a
+    min-aggregate with map-side combining and a join, so a node with very many
+    neighbours is reduced before the shuffle. Edges are checkpointed each
+    round. Returns (node, component) for every node that has an edge to
+    another node, the component named by its smallest node.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = (edges.where(F.col(src) != F.col(dst))
+             .select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
+             .distinct().checkpoint())
+    seen = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen or not state[0]:
+            return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                    .union(links.select("b", "b")).distinct())
+        seen = state
+        lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+        large = (links.join(lowest.withColumnRenamed("a", "b"), "b", "left")
+                 .select("a", F.coalesce("low", "b").alias("b")).distinct())
+        small = large.join(large.groupBy("a").agg(F.min("b").alias("low")), "a")
+        links = (small.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
+                                                F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
+                              .alias("e"))
+                 .select("e.a", "e.b").where("a != b").distinct().checkpoint())
+
+
+def bipartite_components(memberships: DataFrame, nodes: DataFrame, node: str, group: str) -> DataFrame:
     """Connected components of nodes linked through shared groups.
 
-    Two nodes are linked when they belong to the same group. Instead of
-    emitting every pair of members of a group, labels travel through the
-    groups: each round a group takes the smallest label of its members and
-    each node the smallest label of its groups. Every step is a join and a
-    min-aggregate with map-side combining, so a node in very many groups is
-    reduced before the shuffle. Labels are checkpointed each round to keep the
-    lineage short. Returns (node, component) with the component named by its
-    smallest node.
+    Two nodes are linked when they belong to the same group. Instead of every
+    pair of members, each member is linked to the smallest member of its
+    group. Returns (node, component) for every row of ``nodes``, the component
+    named by its smallest node; a node in no group is its own component.
     """
-    checkpoint_root(nodes.sparkSession)
-    edges = memberships.select(node, group).distinct().checkpoint()
-    labels = nodes.select(node).distinct().select(node, F.col(node).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        group_label = (edges.join(labels, node).groupBy(group).agg(F.min("label").alias("glabel")))
-        reached = (edges.join(group_label, group).groupBy(node).agg(F.min("glabel").alias("reached")))
-        updated = (labels.join(reached, node, "left")
-                   .select(node, F.least("label", F.coalesce("reached", "label")).alias("label"),
-                           (F.coalesce(F.col("reached") < F.col("label"), F.lit(False))).alias("_moved"))
-                   .checkpoint())
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    smallest = memberships.groupBy(group).agg(F.min(node).alias("_first"))
+    edges = memberships.select(node, group).join(smallest, group).select(node, "_first")
+    found = connected_components(edges, node, "_first").withColumnRenamed("node", node)
+    return (nodes.select(node).distinct().join(found, node, "left")
+            .select(node, F.coalesce("component", node).alias("component")))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", damping: float = 0.85,
@@ -75,5 +92,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", damping: floa
         delta = (ranks.join(prev.withColumnRenamed("score", "old"), "v")
                  .agg(F.max(F.abs(F.col("score") - F.col("old"))).alias("d")).first()["d"])
         if delta is not None and delta < tolerance:
-            break
-    return ranks.withColumnRenamed("v", node)
+            return ranks.withColumnRenamed("v", node)
+    raise RuntimeError(f"PageRank has not converged to {tolerance} after {done} rounds")

@@ -123,3 +123,12 @@ def test_team_strengths_follow_win_rates(spark, odd_dir):
     assert strengths.count() == spark.read.parquet(f"{odd_dir}/teams.parquet").count()
     assert strengths.join(rates, "team_id").stat.corr("strength", "rate") > 0.9
     assert sorted(r["rank"] for r in strengths.collect()) == list(range(1, strengths.count() + 1))
+
+
+def test_components_of_chains_longer_than_a_hundred_links(spark):
+    from crease.operators.graph import connected_components
+    chain = [(i, i + 1) for i in range(300)] + [(1000 - i, 999 - i) for i in range(150)] + [(7000, 7000)]
+    rows = connected_components(spark.createDataFrame(chain, "src long, dst long")).collect()
+    got = {r["node"]: r["component"] for r in rows}
+    assert got == {**{i: 0 for i in range(301)}, **{i: 850 for i in range(850, 1001)}}
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
