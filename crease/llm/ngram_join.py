@@ -47,10 +47,20 @@ def _bitmaps(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64)
 
 
+def _wide_maps(hashes: np.ndarray, n: np.ndarray) -> list[bytes]:
+    """A bitmap for each text that has at least twice as many bits as the text has runs."""
+    ends, found = np.cumsum(n).tolist(), []
+    for size, end in zip(n.tolist(), ends, strict=True):
+        bits = np.zeros(max(64, 1 << (2 * size - 1).bit_length()) if size else 8, np.uint8)
+        bits[(hashes[end - size:end] & np.uint64(len(bits) - 1)).astype(np.int64)] = 1
+        found.append(np.packbits(bits).tobytes())
+    return found
+
+
 def _filter(spark: SparkSession, hashes: DataFrame) -> Broadcast:
     """A bitmap of fixed size (4 MB) in which the bits of all given 64-bit numbers are set.
 
-    It only saves work: rows whose bit is set by chance fall out in the join that follows.
+    It only saves work; a bit that is set by chance changes no result.
     """
     slot = F.col(hashes.columns[0]).bitwiseAND((1 << FILTER_BITS) - 1)
     words = (hashes.select(F.shiftright(slot, 6).alias("word"),
@@ -66,25 +76,38 @@ def _passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[(hashes & ((1 << FILTER_BITS) - 1)) >> 6] >> (hashes & 63)) & 1 > 0
 
 
-def _surveyed(rows: DataFrame, kind: str) -> DataFrame:
-    """One row per document (id, n, whole, bitmap), and rows (run, n) of runs that are common in their part of the input."""
+def _surveyed(rows: DataFrame, kind: str, chunk: int = 8_000_000) -> DataFrame:
+    """One row per document (id, n, whole, bitmaps), and rows (run) of runs that are common.
+
+    Common are runs that 3 of the documents with some ``chunk`` runs have; the input is read in such parts.
+    """
+    names = ["id", "n", "whole", *BITMAP, "wide", "run"]
+
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: list[np.ndarray] = []
+        id_type = None
+
+        def common() -> pa.RecordBatch:
+            runs, times = np.unique(np.concatenate(seen), return_counts=True)
+            runs = runs[times >= 3].view(np.int64)
+            seen.clear()
+            types = [id_type, *[pa.int64()] * (len(BITMAP) + 2), pa.binary()]
+            return pa.RecordBatch.from_arrays([*(pa.nulls(len(runs), t) for t in types), pa.array(runs)], names)
+
         for batch in batches:
+            id_type = batch["id"].type
             for part in slices(batch, "text"):
                 hashes, n, whole = _sets(part)
-                bitmaps = _bitmaps(hashes, n)
-                runs, times = np.unique(hashes, return_counts=True)
-                common = times >= 3
-                runs, times = runs[common].view(np.int64), times[common]
-                none = np.arange(len(part) + len(runs)) < len(part)
-                ids = pa.concat_arrays([part["id"], pa.nulls(len(runs), part["id"].type)])
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(np.append(n, times)), pa.array(np.append(whole, np.zeros(len(runs), np.int64))),
-                     *(pa.array(np.append(b, np.zeros(len(runs), np.int64))) for b in bitmaps.T),
-                     pa.array(np.append(np.zeros(len(part), np.int64), runs), mask=none)],
-                    ["id", "n", "whole", *BITMAP, "run"])
+                    [part["id"], pa.array(n), pa.array(whole), *(pa.array(b) for b in _bitmaps(hashes, n).T),
+                     pa.array(_wide_maps(hashes, n), pa.binary()), pa.nulls(len(part), pa.int64())], names)
+                seen.append(hashes)
+                if sum(map(len, seen)) >= chunk:
+                    yield common()
+        if seen:
+            yield common()
 
-    return rows.mapInArrow(survey, f"id {kind}, n long, whole long, {', '.join(f'{b} long' for b in BITMAP)}, run long")
+    return rows.mapInArrow(survey, f"id {kind}, n long, whole long, {', '.join(f'{b} long' for b in BITMAP)}, wide binary, run long")
 
 
 def _leading_runs(rows: DataFrame, common: Broadcast, wanted: Broadcast | None = None) -> DataFrame:
@@ -94,14 +117,11 @@ def _leading_runs(rows: DataFrame, common: Broadcast, wanted: Broadcast | None =
     their runs alike; common runs come last, so that few documents meet in one.
     """
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times = common.value
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, n, whole = _sets(part)
                 text = np.repeat(np.arange(len(n)), n)
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                often = np.where(known[at] == hashes, times[at], 0)
-                order = np.lexsort((often, text))
+                order = np.lexsort((_passes(common.value, hashes), text))
                 place = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
                 least = -(-PERCENT * n // 100)
                 order = order[place < (n - least + 1)[text]]
@@ -114,7 +134,30 @@ def _leading_runs(rows: DataFrame, common: Broadcast, wanted: Broadcast | None =
     return rows.mapInArrow(lead, "run long, whole long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose wide bitmaps leave room for enough overlap.
+
+    Each bit that only one set has is a run that the other lacks.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = np.zeros(len(batch), bool)
+            for i, (a, b, n, m) in enumerate(zip(*(batch[c] for c in ("wide_a", "wide_b", "n_a", "n_b")), strict=True)):
+                x, y = sorted((np.unpackbits(np.frombuffer(v.as_buffer(), np.uint8)) for v in (a, b)), key=len)
+                # A set's place in a shorter bitmap is its place in the longer one modulo the length.
+                y = y.reshape(-1, len(x)).max(0)
+                n, m = n.as_py(), m.as_py()
+                if len(a.as_buffer()) > len(b.as_buffer()):
+                    n, m = m, n
+                both = min(n - int((x > y).sum()), m - int((y > x).sum()))
+                keep[i] = (100 + PERCENT) * both >= PERCENT * (n + m)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    side = {s: sets.select(F.col("whole").alias(s), F.col("wide").alias(f"wide_{s}"), F.col("n").alias(f"n_{s}")) for s in "ab"}
+    return pairs.join(side["a"], "a").join(side["b"], "b").mapInArrow(compare, "a long, b long").checkpoint()
+
+
+def _linked(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets overlap enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,9 +169,9 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep[i] = 100 * both >= PERCENT * (len(x) + len(y) - both)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    return (pairs.join(sets.withColumnsRenamed({"whole": "a", "runs": "runs_a"}), "a")
-            .join(sets.withColumnsRenamed({"whole": "b", "runs": "runs_b"}), "b")
-            .select("a", "b", "runs_a", "runs_b").mapInArrow(compare, "a long, b long"))
+    return (pairs.join(runs.withColumnsRenamed({"whole": "a", "runs": "runs_a"}), "a")
+            .join(runs.withColumnsRenamed({"whole": "b", "runs": "runs_b"}), "b")
+            .select("a", "b", "runs_a", "runs_b").mapInArrow(compare, "a long, b long").checkpoint())
 
 
 def _may_link(most: Column, least: Column, left: str, right: str) -> Column:
@@ -158,31 +201,28 @@ def ngram_join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     kind = rows.schema["id"].dataType.simpleString()
     surveyed = _surveyed(rows, kind).checkpoint()
     every = surveyed.where("run is null").drop("run")
-    n_docs = every.count()
-    # At most 1,000 times as many runs as an average document has can be in every 1,000th document.
-    often = (surveyed.where("run is not null").groupBy("run").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= max(3, n_docs // 1000)).toArrow())
-    known = np.append(often["run"].to_numpy().view(np.uint64), np.uint64(0))
-    order = np.argsort(known)
-    common = spark.sparkContext.broadcast((known[order], np.append(often["n"].to_numpy(), 0)[order]))
+    common = _filter(spark, surveyed.where("run is not null").select("run"))
 
     # Equal sets are one set from here on, named by its hash.
     bits = sum((F.bit_count(b) for b in BITMAP), F.lit(0))
     sets = every.where("n > 0").groupBy("whole").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), *(F.first(b).alias(b) for b in BITMAP)
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("wide").alias("wide"), *(F.first(b).alias(b) for b in BITMAP)
     ).withColumn("spare", F.col("n") - bits)
 
     shared = (_leading_runs(rows, common).groupBy("run")
               .agg(F.min("whole").alias("first"), F.max("whole").alias("last"))
               .where("first < last").select("run", "first").checkpoint())
     members = (_leading_runs(rows, common, _filter(spark, shared.select("run"))).distinct()
-               .join(shared, "run").where("whole != first").checkpoint())
+               .join(shared, "run").where("whole != first"))
+    # Of runs that lead to the same documents one is enough.
+    kept = (members.groupBy("run", "first").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("whole")).alias("mark"))
+            .groupBy("first", "n", "mark").agg(F.min("run").alias("run")).select("run"))
+    members = members.join(kept, "run").checkpoint()
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         """The sorted runs of all sets named in the pairs, taken from one document each."""
         named = pairs.select(F.explode(F.array("a", "b")).alias("whole")).distinct()
-        wanted = named.join(sets.select("whole", "id"), "whole").select("whole", "id", F.xxhash64("id").alias("key")).checkpoint()
-        likely = _filter(spark, wanted.select("key"))
+        likely = _filter(spark, named.join(sets.select("whole", "id"), "whole").select(F.xxhash64("id").alias("key")))
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -192,24 +232,22 @@ def ngram_join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
                     ends = np.append(0, np.cumsum(n)) * 8
                     runs = pa.LargeBinaryArray.from_buffers(
                         pa.large_binary(), len(n), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(hashes)])
-                    yield pa.RecordBatch.from_arrays([part["id"], pa.array(whole), runs.cast(pa.binary())], ["id", "whole", "runs"])
+                    yield pa.RecordBatch.from_arrays([pa.array(whole), runs.cast(pa.binary())], ["whole", "runs"])
 
-        found = rows.withColumn("key", F.xxhash64("id")).mapInArrow(fetch, f"id {kind}, whole long, runs binary")
-        return found.join(wanted.drop("key"), ["id", "whole"], "left_semi").dropDuplicates(["whole"]).select("whole", "runs").checkpoint()
+        return (rows.withColumn("key", F.xxhash64("id")).mapInArrow(fetch, "whole long, runs binary")
+                .groupBy("whole").agg(F.first("runs").alias("runs")))
 
     # Each shared run first compares its documents with one of them, which settles groups of near copies.
     stars = members.select(F.col("first").alias("a"), F.col("whole").alias("b")).distinct()
-    left, right = sets.alias("l"), sets.alias("r")
-    near = (stars.join(left, F.col("a") == F.col("l.whole")).join(right, F.col("b") == F.col("r.whole"))
-            .where(_may_link(F.least("l.n", "r.n"), F.col("l.n") + F.col("r.n"), "l", "r")).select("a", "b").checkpoint())
-    links = _linked(near, sets_of(near)).checkpoint()
+    near = _possible(stars, sets)
+    links = _linked(near, sets_of(near))
 
     # Then the tree: below each shared run, one node for each group found so far and size.
     groups = connected_components(links, "a", "b").withColumnsRenamed({"node": "whole", "component": "part"})
     placed = (members.select("run", "whole").join(groups, "whole", "left")
               .withColumn("part", F.coalesce("part", "whole")))
     open_runs = placed.groupBy("run").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    leaves = (placed.join(open_runs.select("run"), "run").join(sets, "whole")
+    leaves = (placed.join(open_runs.select("run"), "run").join(sets.drop("wide", "id"), "whole")
               .withColumn("size", F.floor(F.log("n") / float(np.log(100 / PERCENT)))).checkpoint())
     nodes = leaves.groupBy("run", "part", "size").agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.max("spare").alias("spare"),
@@ -228,8 +266,9 @@ def ngram_join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
             .where(_may_link(F.least("l.n", "r.n"), F.col("l.n") + F.col("r.n"), "l", "r"))
             .select(F.least("l.whole", "r.whole").alias("a"), F.greatest("l.whole", "r.whole").alias("b"))
             .distinct().checkpoint())
+    rest = _possible(rest, sets)
     if not rest.isEmpty():
-        links = links.union(_linked(rest, sets_of(rest))).checkpoint()
+        links = links.union(_linked(rest, sets_of(rest)))
         groups = connected_components(links, "a", "b").withColumnsRenamed({"node": "whole", "component": "part"})
 
     named = (sets.select("whole", "id").join(groups, "whole", "left")
