@@ -206,7 +206,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text") -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_column):
+            for part in slices(batch, text_column, 1 << 20):
                 pieces, counts = _codec(name).encode(pc.fill_null(part[text_column], "").to_pylist())
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
                                                  pa.array(pieces, pa.int32()))
@@ -222,8 +222,8 @@ def decode_pieces(encoded: DataFrame, model_path: str, text_column: str = "text"
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), 250):
+                part = batch.slice(at, 250)
                 lists = part["pieces"]
                 counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
                 texts = _codec(name).decode(lists.flatten().to_numpy(zero_copy_only=False), counts)
