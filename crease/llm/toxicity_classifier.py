@@ -2,7 +2,7 @@
 
 Unlabelled text is a mixture of both kinds. Taking the known share of toxic
 text out of its risk leaves the risk on harmless text; where that estimate
-falls below zero the model has begun to memorise, and the step is turned round
+falls below zero the model has begun to memorise, and that part counts as zero
 (non-negative positive-unlabelled learning).
 """
 
@@ -60,7 +60,7 @@ def train(positive: tuple[np.ndarray, np.ndarray, int], unlabelled: tuple[np.nda
             if harmless >= 0:
                 pull_toxic, pull_mixed = prior * (up - 1 - up) / n, down
             else:
-                pull_toxic, pull_mixed = prior * up / n, -down
+                pull_toxic, pull_mixed = prior * (up - 1) / n, np.zeros(m)
             steps.step([np.bincount(i, pull_toxic[r], len(known)) + np.bincount(j, pull_mixed[s], len(known)) + shrink * weights,
                         np.array([pull_toxic.sum() + pull_mixed.sum()])])
     result = np.zeros(1 << BITS)
