@@ -28,7 +28,7 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 # One CSV field after its leading comma: a quoted field with doubled inner
 # quotes, or unquoted text. Lines get a comma prepended, so every field -
 # an empty first one included - is matched with its comma.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def csv_fields(line: Column) -> Column:

@@ -140,3 +140,20 @@ def test_parse_match_date_agrees_with_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r[0] for r in df.select(parse_match_date(F.col("v"))).collect()]
     assert got == [_python_match_date(t) for t in texts]
+
+
+def test_date_followed_by_a_line_break_is_unusable(spark):
+    from pyspark.sql import functions as F
+
+    from crease.functions.dates import parse_match_date
+    rows = spark.createDataFrame([("2024-01-05\n",), ("2024-01-05",)], "t string").select(parse_match_date(F.col("t")).alias("d"))
+    assert [r.d is None for r in rows.collect()] == [True, False]
+
+
+def test_quoted_cells_of_any_length(spark):
+    from pyspark.sql import functions as F
+
+    from crease.sources.roster import csv_fields
+    cell = "x" * 200_000 + '""' * 20_000
+    row = spark.createDataFrame([(f'a,"{cell}",b',)], "line string").select(csv_fields(F.col("line")).alias("f")).first()
+    assert [len(f) for f in row.f] == [1, 220_000, 1]
