@@ -26,6 +26,8 @@ from crease.llm.bpe import MergeTable
 from crease.llm.texts import Runs, mix, slices
 
 SPACE = "▁"
+#: How many pieces of earlier words a task keeps before it starts anew.
+REMEMBER = 1 << 22
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -72,6 +74,7 @@ class PieceCodec:
         self.shown = np.frombuffer(b"".join(shown), np.uint8)
         self.shown_length = np.array([len(s) for s in shown])
         self.shown_start = np.cumsum(self.shown_length) - self.shown_length
+        self._forget()
 
     @staticmethod
     def _last_split(piece: str, rank: dict[str, int]) -> int:
@@ -104,13 +107,15 @@ class PieceCodec:
             rank = np.unique(rank << 32 | later, return_inverse=True)[1]
             covered *= 2
         suffixes = positions[np.argsort(rank[positions])]
+        begins = four[suffixes]
 
         def search(wanted: np.ndarray, after: bool) -> np.ndarray:
-            low, high = np.zeros(len(wanted), np.int64), np.full(len(wanted), len(suffixes))
+            # The first four letters narrow the range; the loop settles longer pieces.
+            low, high = (np.searchsorted(begins, wanted[:, 0], side) for side in ("left", "right"))
             while (open_ := np.flatnonzero(low < high)).size:
                 middle = (low[open_] + high[open_]) // 2
                 less, same = np.zeros(len(open_), bool), np.ones(len(open_), bool)
-                for k in range(width):
+                for k in range(1, width):
                     key, goal = four[suffixes[middle] + 4 * k], wanted[open_, k]
                     less |= same & (key < goal)
                     same &= key == goal
@@ -144,6 +149,40 @@ class PieceCodec:
             node, word = node[more], word[more]
         return found, begin, number
 
+    def _remembered(self, words: np.ndarray, points: np.ndarray, starts: np.ndarray,
+                    sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the pieces of each word begin in ``found``, and their number.
+
+        ``words`` are the sorted hashes of different words. Only words that no
+        earlier batch had are worked out; a letter outside the vocabulary
+        becomes its bytes. The memory starts anew once it is full.
+        """
+        if len(self.found) > REMEMBER:
+            self._forget()
+        at = np.searchsorted(self.words, words)
+        new = (at == len(self.words)) | (np.append(self.words, np.uint64(0))[at] != words)
+        if new.any():
+            starts, sizes = starts[new], sizes[new]
+            begin, number = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+            plain = self.letter[points[starts]] > 0
+            found = np.zeros(0, np.int64)
+            if plain.any():
+                found, begin[plain], number[plain] = self._word_pieces(points, starts[plain], sizes[plain])
+            other = [chr(c).encode() for c in points[starts[~plain]]]
+            number[~plain] = [len(b) for b in other]
+            begin[~plain] = len(found) + np.cumsum(number[~plain]) - number[~plain]
+            found = np.append(found, self.byte_piece[np.frombuffer(b"".join(other), np.uint8)])
+            self.begin = np.insert(self.begin, at[new], begin + len(self.found))
+            self.number = np.insert(self.number, at[new], number)
+            self.words = np.insert(self.words, at[new], words[new])
+            self.found = np.append(self.found, found.astype(np.int32))
+            at = np.searchsorted(self.words, words)
+        return self.begin[at], self.number[at]
+
+    def _forget(self) -> None:
+        self.words, self.found = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.begin, self.number = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece numbers of all texts in a row, and how many each text has."""
         escaped = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
@@ -157,19 +196,9 @@ class PieceCodec:
         starts = np.flatnonzero(begins)
         lengths = np.diff(np.append(starts, len(points)))
         hashes = Runs(self.values[points]).hashes(starts, starts + lengths)
-        _, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
-
-        # Each different word is worked out once; a letter outside the vocabulary becomes its bytes.
-        begin, number = np.zeros(len(sample), np.int64), np.zeros(len(sample), np.int64)
-        plain = known[starts[sample]]
-        found = np.zeros(0, np.int64)
-        if plain.any():
-            found, begin[plain], number[plain] = self._word_pieces(points, starts[sample[plain]], lengths[sample[plain]])
-        other = [chr(c).encode() for c in points[starts[sample[~plain]]]]
-        number[~plain] = [len(b) for b in other]
-        begin[~plain] = len(found) + np.cumsum(number[~plain]) - number[~plain]
-        found = np.append(found, self.byte_piece[np.frombuffer(b"".join(other), np.uint8)])
-        pieces = found[spread(begin[which], number[which])]
+        words, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
+        begin, number = self._remembered(words, points, starts[sample], lengths[sample])
+        pieces = self.found[spread(begin[which], number[which])].astype(np.int64)
         before = np.append(0, np.cumsum(number[which]))
         text_ends = np.searchsorted(starts, np.cumsum(sizes))
         return pieces, np.diff(before[text_ends], prepend=0)
@@ -206,7 +235,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text") -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_column, 1 << 20):
+            for part in slices(batch, text_column, 1 << 21):
                 pieces, counts = _codec(name).encode(pc.fill_null(part[text_column], "").to_pylist())
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
                                                  pa.array(pieces, pa.int32()))
