@@ -45,8 +45,14 @@ def approx_most_active_players(performances: DataFrame, k: int = 20) -> DataFram
 
 
 def sample_performances(performances: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return performances.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample: each row kept independently with probability ``fraction``.
+
+    ``performances`` is a table as read from its files. Whether a row is kept
+    depends only on the seed, the file's name and the row's place in it, so the
+    same files give the same sample however they are split among tasks.
+    """
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return performances.where(F.shiftrightunsigned(draw, 11) < int(fraction * (1 << 53)))
 
 
 # ---------------------------------------------------------------- jobs

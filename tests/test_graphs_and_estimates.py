@@ -132,3 +132,13 @@ def test_components_of_chains_longer_than_a_hundred_links(spark):
     got = {r["node"]: r["component"] for r in rows}
     assert got == {**{i: 0 for i in range(301)}, **{i: 850 for i in range(850, 1001)}}
     assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_sample_does_not_depend_on_input_splits(spark, small_dir):
+    found = []
+    for size in ("134217728", "20000"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        rows = approx.sample_performances_job(spark, small_dir, 0.1, 42)
+        found.append(sorted(map(repr, rows.collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1] and found[0]
