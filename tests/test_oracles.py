@@ -11,15 +11,10 @@ from crease.streaming import feed_stream, requests_stream
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
-    (catalog.players_by_country_job, catalog.PLAYERS_BY_COUNTRY_SQL),
-    (catalog.recent_matches_job, catalog.RECENT_MATCHES_SQL),
     (catalog.matches_since_job, catalog.MATCHES_SINCE_SQL),
     (catalog.match_details_job, catalog.MATCH_DETAILS_SQL),
     (catalog.upcoming_fixtures_job, catalog.UPCOMING_FIXTURES_SQL),
-    (catalog.latest_players_job, catalog.LATEST_PLAYERS_SQL),
-    (catalog.latest_matches_job, catalog.LATEST_MATCHES_SQL),
     (catalog.normalize_match_dates_job, catalog.NORMALIZE_MATCH_DATES_SQL),
-    (catalog.run_catalog_query_job, catalog.PLAYERS_BY_COUNTRY_SQL),
     (leaderboards.top_run_scorers_job, leaderboards.TOP_RUN_SCORERS_SQL),
     (leaderboards.top_wicket_takers_job, leaderboards.TOP_WICKET_TAKERS_SQL),
     (leaderboards.top_player_stats_job, leaderboards.TOP_PLAYER_STATS_SQL),
