@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crease.sources.store import logged_rows
+from crease.sources.tables import table_path
 from crease.plans.ingest import import_rosters_into
 from crease.streaming.common import output_root, stream_table
 
@@ -29,4 +31,4 @@ def roster_import_stream(spark: SparkSession, tables_dir: str, warehouse: str,
          .option("checkpointLocation", f"{root}/_checkpoints/rosters")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(f"{warehouse.rstrip('/')}/roster_imports.parquet").select(*IMPORT_COLUMNS)
+    return logged_rows(spark, table_path(warehouse, "roster_imports")).select(*IMPORT_COLUMNS)
