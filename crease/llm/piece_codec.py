@@ -212,12 +212,13 @@ class PieceCodec:
 
 
 @lru_cache(maxsize=1)
-def _codec(name: str) -> PieceCodec:
+def codec_on_executor(name: str) -> PieceCodec:
+    """The codec of a vocabulary file that ``share_vocabulary`` has sent."""
     with open(SparkFiles.get(name), "rb") as f:
         return PieceCodec(f.read())
 
 
-def _shared(spark: SparkSession, model_path: str) -> str:
+def share_vocabulary(spark: SparkSession, model_path: str) -> str:
     """Send the vocabulary file to all executors and return its name there."""
     spark.sparkContext.addFile(model_path)
     return os.path.basename(model_path)
@@ -230,13 +231,13 @@ def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text") -
     marks are added. An empty or NULL text has no pieces. All other columns and
     repeated rows stay.
     """
-    name = _shared(docs.sparkSession, model_path)
+    name = share_vocabulary(docs.sparkSession, model_path)
     keep = [c for c in docs.columns if c != text_column]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text_column, 1 << 21):
-                pieces, counts = _codec(name).encode(pc.fill_null(part[text_column], "").to_pylist())
+                pieces, counts = codec_on_executor(name).encode(pc.fill_null(part[text_column], "").to_pylist())
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
                                                  pa.array(pieces, pa.int32()))
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), lists], [*keep, "pieces"])
@@ -246,7 +247,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text") -
 
 def decode_pieces(encoded: DataFrame, model_path: str, text_column: str = "text") -> DataFrame:
     """Replace the ``pieces`` column by both itself and the text it stands for."""
-    name = _shared(encoded.sparkSession, model_path)
+    name = share_vocabulary(encoded.sparkSession, model_path)
     keep = encoded.columns
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,7 +256,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, text_column: str = "text"
                 part = batch.slice(at, 250)
                 lists = part["pieces"]
                 counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-                texts = _codec(name).decode(lists.flatten().to_numpy(zero_copy_only=False), counts)
+                texts = codec_on_executor(name).decode(lists.flatten().to_numpy(zero_copy_only=False), counts)
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), pa.array(texts, pa.string())],
                                                  [*keep, text_column])
 

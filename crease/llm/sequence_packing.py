@@ -1,22 +1,26 @@
 """Best-fit packing of texts into training sequences of several permitted lengths.
 
-Texts are dealt into shards by the hash of their id. Within a shard the longest
-pieces are placed first, each into the fullest open sequence with room for it.
-If none has room, the permitted length that costs least for what is still to be
-placed is opened. At the end every sequence shrinks to the smallest permitted
-length that holds its contents.
+Lengths are counted in tokens of the vocabulary that ``piece_codec`` encodes
+with. Texts are dealt into shards by the hash of their id. Within a shard the
+longest pieces are placed first, each into the fullest open sequence with room
+for it. If none has room, the permitted length that costs least for what is
+still to be placed is opened. At the end every sequence shrinks to the smallest
+permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.texts import slices, split_words
+from crease.llm.piece_codec import codec_on_executor, share_vocabulary
+from crease.llm.texts import slices
 
 
 def attention_cost(length: int) -> float:
@@ -59,23 +63,27 @@ def pack_pieces(lengths: Sequence[int], capacities: Sequence[int],
 
 
 def pack_sequences(docs: DataFrame, capacities: Sequence[int] = (512, 1024, 2048, 4096, 8192),
-                   id_column: str = "doc_id", text_column: str = "text", shard_rows: int = 20_000) -> DataFrame:
-    """Pack all words of all texts into sequences.
-
-    A text takes one place per word and one for its end mark; a longer text
-    than the largest capacity is cut into pieces of that size and a rest. An
-    empty or NULL text has only its end mark. Repeated rows are packed each.
+                   id_column: str = "doc_id", text_column: str = "text", shard_rows: int = 20_000,
+                   model_path: str | None = None) -> DataFrame:
+    """Pack all tokens of all texts into sequences.
+
+    Tokens are those of ``encode_pieces`` with the vocabulary file
+    ``model_path`` (``piece_bpe_32k.model`` in the tokenizer folder if not
+    given). A text takes one place per token and one for its end mark; a longer
+    text than the largest capacity is cut into pieces of that size and a rest.
+    An empty or NULL text has only its end mark. Repeated rows are packed each.
     Returns one row per sequence: ``sequence_id``, ``capacity``, ``used``,
-    ``doc_ids`` and ``pieces``, the doc id, first place in the text and number
+    ``doc_ids`` and ``pieces``, the doc id, first token in the text and number
     of places of each piece in order. Shards hold about ``shard_rows`` texts
     however many there are.
     """
     most = max(capacities)
+    vocabulary = share_vocabulary(docs.sparkSession, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                places = split_words(part["text"]).per_text + 1
+            for part in slices(batch, "text", 1 << 21):
+                places = codec_on_executor(vocabulary).encode(pc.fill_null(part["text"], "").to_pylist())[1] + 1
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(places, pa.int64())], ["id", "places"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

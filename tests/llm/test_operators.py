@@ -177,17 +177,21 @@ def test_repeated_passage_stays_once(spark):
     assert len(rows[1].removed) == 1 and not rows[0].removed
 
 
-def test_sequences_hold_every_place_once(spark):
+@needs_tokenizers
+def test_sequences_hold_every_token_once(spark):
+    import sentencepiece
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
     rows = sequence_packing.pack_sequences(docs(spark), capacities=(16, 64, 256)).collect()
     places = collections.Counter()
     for r in rows:
         assert r.used == sum(p.places for p in r.pieces) <= r.capacity
         assert all(c >= r.capacity or c < r.used for c in (16, 64, 256))
         places.update((p.doc_id, p.start + k) for p in r.pieces for k in range(p.places))
-    assert places == {(i, k): 1 for i, t in enumerate(ODD) for k in range(len(words(t)) + 1)}
+    assert places == {(i, k): 1 for i, t in enumerate(ODD) for k in range(len(library.encode(t or "")) + 1)}
 
 
 @pytest.mark.parametrize("job", [
-    perplexity_rules.perplexity_rules, ngram_join.ngram_join, repeated_passages.remove_repeated_passages, sequence_packing.pack_sequences])
+    perplexity_rules.perplexity_rules, ngram_join.ngram_join, repeated_passages.remove_repeated_passages,
+    pytest.param(sequence_packing.pack_sequences, marks=needs_tokenizers)])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(docs(spark).limit(0)).count() == 0
