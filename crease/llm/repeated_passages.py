@@ -37,33 +37,37 @@ def sentences(words: Words) -> np.ndarray:
     return np.append(0, np.flatnonzero(ends) + 1)
 
 
-def sentence_runs(words: Words, most: int, enough_words: int, least_words: int) -> tuple[np.ndarray, ...]:
-    """Text, place in the text, number of sentences and hash of every sliding run."""
+def sentence_runs(words: Words, most: int, enough_words: int) -> tuple[np.ndarray, ...]:
+    """Text, place in the text, number of sentences and hash of every run that is compared.
+
+    From each sentence on these are the run of ``most`` sentences, or what is
+    left of the text if that is less, and the shortest run of ``enough_words``.
+    """
     begin = sentences(words)
     count = len(begin) - 1
     text = words.text[begin[:-1]]
     first = np.searchsorted(text, text)
     last = np.searchsorted(text, text, "right")
     at = np.arange(count)
-    # As many sentences as it takes to have enough words, but no more than ``most``.
-    reach = np.searchsorted(begin, begin[:-1] + enough_words)
-    stop = np.minimum(np.maximum(reach, at + 1), at + most)
-    whole = (last - first <= most) & (at == first)
-    stop = np.where(whole, np.minimum(stop, last), stop)
-    keep = np.flatnonzero((stop <= last) & (begin[np.minimum(stop, count)] - begin[:-1] >= least_words))
-    hashes = Runs(words.hashes).hashes(begin[keep], begin[stop[keep]])
-    return text[keep], (at - first)[keep], (stop - at)[keep], hashes.view(np.int64)
+    full = np.minimum(at + most, last)
+    enough = np.searchsorted(begin, begin[:-1] + enough_words)
+    short = np.flatnonzero(enough < full)
+    start, stop = np.append(at, short), np.append(full, enough[short])
+    hashes = Runs(words.hashes).hashes(begin[start], begin[stop])
+    return text[start], (start - first[start]), (stop - start), hashes.view(np.int64)
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", most: int = 3,
                              enough_words: int = 50, least_words: int = 12) -> DataFrame:
     """All rows and columns of ``docs`` with repeated passages cut out of the text.
 
-    A run has ``most`` sentences, or fewer that have ``enough_words`` already;
-    runs with fewer than ``least_words`` are too common to count. Letter case
-    and white space between words don't matter. Adds ``removed``, the first
-    byte and the end of every range cut out of the original text. A text that
-    repeats earlier ones altogether becomes empty; NULL texts stay NULL. Rows
+    A run has ``most`` sentences, or fewer that have ``enough_words`` already
+    or end the text. Repeated runs that touch or overlap are one passage, which
+    is cut if it has ``least_words``; shorter ones are too common to count.
+    Letter case and white space between words don't matter. Adds ``removed``,
+    the first byte and the end of every range cut out of the original text. A
+    text of ``least_words`` or more that repeats earlier ones altogether becomes
+    empty; NULL texts stay NULL. Rows
     with one id count as one document, so exact repeats of a row stay alike;
     rows without id are compared with the others but never changed.
     """
@@ -76,7 +80,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch, "text"):
-                    text, place, size, hashes = sentence_runs(split_words(part["text"], lower=True), most, enough_words, least_words)
+                    text, place, size, hashes = sentence_runs(split_words(part["text"], lower=True), most, enough_words)
                     if likely is not None:
                         keep = _passes(likely.value, hashes)
                         text, place, size, hashes = text[keep], place[keep], size[keep], hashes[keep]
@@ -107,8 +111,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
                         gone[mark["place"]] += 1
                         gone[mark["place"] + mark["size"]] -= 1
                 gone = np.append(False, np.cumsum(gone) > 0)
-                at = np.append(words.starts, len(words.data))[begin]
-                edges = at[np.flatnonzero(gone[1:] != gone[:-1])].tolist()
+                passages = np.flatnonzero(gone[1:] != gone[:-1]).reshape(-1, 2)
+                passages = passages[np.diff(begin[passages])[:, 0] >= least_words]
+                edges = np.append(words.starts, len(words.data))[begin[passages]].ravel().tolist()
                 data, kept, done = texts[i].encode(), [], 0
                 for start, end in zip(edges[::2], edges[1::2], strict=True):
                     kept.append(data[done:start])

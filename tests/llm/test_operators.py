@@ -177,6 +177,16 @@ def test_repeated_passage_stays_once(spark):
     assert len(rows[1].removed) == 1 and not rows[0].removed
 
 
+def test_repeated_passages_are_cut_to_their_end(spark):
+    uneven = " ".join(" ".join(WORDS[a:b]) + "." for a, b in ((0, 60), (60, 80), (80, 100)))
+    lines = "\n".join(" ".join(WORDS[i:i + 3]) for i in range(200, 230, 3))
+    few = "\n".join(WORDS[300:303])
+    texts = [f"{uneven} Alpha ends.", f"Beta starts. {uneven} Beta ends.", f"Gamma.\n{lines}", f"Delta.\n{lines}", lines,
+             f"Eps.\n{few}\nEps ends.", f"Zeta.\n{few}\nZeta ends.", f"Eta.\n{' '.join(WORDS[60:80])}. {' '.join(WORDS[80:100])}.", uneven]
+    rows = {r.doc_id: r.text for r in repeated_passages.remove_repeated_passages(docs(spark, texts)).collect()}
+    assert [rows[i] for i in range(9)] == [texts[0], "Beta starts. Beta ends.", texts[2], "Delta.\n", "", *texts[5:8], ""]
+
+
 @needs_tokenizers
 def test_sequences_hold_every_token_once(spark):
     import sentencepiece
