@@ -53,13 +53,13 @@ class FactorisationMachine:
 
 def train(buckets: np.ndarray, rows: np.ndarray, figures: np.ndarray, target: np.ndarray, passes: int = 40,
           batch: int = 256, rate: float = 0.02, shrink: float = 1e-4) -> FactorisationMachine:
-    """Fit to 0/1 targets; without any rows every text scores one half."""
+    """Fit to 0/1 targets; unless there are rows of both kinds every text scores about one half."""
     random = np.random.default_rng(7)
     size, n = (1 << BITS) + len(STRUCTURE), len(target)
     centre = figures.mean(0) if n else np.zeros(len(STRUCTURE))
     spread = figures.std(0) + 1e-3 if n else np.ones(len(STRUCTURE))
     model = FactorisationMachine(np.zeros(1), np.zeros(size), random.normal(0, 0.01, (FACTORS, size)), centre, spread)
-    if not n:
+    if len(np.unique(target)) < 2:
         return model
     index, rows, values = model.features(buckets, rows, figures)
     order = np.argsort(rows, kind="stable")
