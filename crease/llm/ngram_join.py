@@ -1,12 +1,12 @@
 """Join of documents whose sets of five-word runs overlap by 75 % or more.
 
-Documents hang in a tree of signatures. Its top nodes are word runs that two
-linked documents must share; below them hang nodes for groups of documents
-already known to belong together. A node holds the OR of its documents' token
-bitmaps and their range of sizes, which bound how much any document below it
-can share with one below another node. Pairs of nodes are visited from the top,
-and those that cannot reach the threshold are left out. What remains is
-compared run by run.
+Two linked documents share one of their rarest word runs. Each such run first
+compares its documents with one of them, which joins groups of near copies.
+Documents that this leaves apart meet through nodes, one for each group and
+size below a shared run. A node holds the OR of its documents' token bitmaps and
+their range of sizes, which bound how much any of them can share with one below
+another node; pairs of nodes that cannot reach the threshold are left out. What
+remains is compared run by run.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ RUN, PERCENT = 5, 75
 #: Bits of a document's token bitmap, kept as 64-bit columns.
 BITMAP = [f"bits{i}" for i in range(8)]
 FILTER_BITS = 25
+#: Bytes of text looked at together; working arrays take some hundred times as much.
+SLICE = 1 << 20
 
 
 def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,7 +78,7 @@ def _passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[(hashes & ((1 << FILTER_BITS) - 1)) >> 6] >> (hashes & 63)) & 1 > 0
 
 
-def _surveyed(rows: DataFrame, kind: str, chunk: int = 8_000_000) -> DataFrame:
+def _surveyed(rows: DataFrame, kind: str, chunk: int = 1_000_000) -> DataFrame:
     """One row per document (id, n, whole, bitmaps), and rows (run) of runs that are common.
 
     Common are runs that 3 of the documents with some ``chunk`` runs have; the input is read in such parts.
@@ -96,7 +98,7 @@ def _surveyed(rows: DataFrame, kind: str, chunk: int = 8_000_000) -> DataFrame:
 
         for batch in batches:
             id_type = batch["id"].type
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 hashes, n, whole = _sets(part)
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.array(n), pa.array(whole), *(pa.array(b) for b in _bitmaps(hashes, n).T),
@@ -118,7 +120,7 @@ def _leading_runs(rows: DataFrame, common: Broadcast, wanted: Broadcast | None =
     """
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 hashes, n, whole = _sets(part)
                 text = np.repeat(np.arange(len(n)), n)
                 order = np.lexsort((_passes(common.value, hashes), text))
@@ -227,7 +229,7 @@ def ngram_join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 batch = batch.filter(pa.array(_passes(likely.value, batch["key"].to_numpy())))
-                for part in slices(batch, "text"):
+                for part in slices(batch, "text", SLICE):
                     hashes, n, whole = _sets(part)
                     ends = np.append(0, np.cumsum(n)) * 8
                     runs = pa.LargeBinaryArray.from_buffers(
