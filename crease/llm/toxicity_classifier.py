@@ -21,17 +21,40 @@ STEMS = (4, 5, 6, 7)
 FOLDS, HELD_OUT = 3, 1
 
 
+def typical_words(positive: tuple[np.ndarray, np.ndarray, int], unlabelled: tuple[np.ndarray, np.ndarray, int]) -> np.ndarray:
+    """Buckets of words that are clearly more frequent in toxic texts.
+
+    They are in at least 5 of them, 3 times as often as in unlabelled ones, and
+    4 standard deviations above what chance gives.
+    """
+    seen = np.bincount(positive[0], minlength=1 << BITS)
+    chance = np.bincount(unlabelled[0], minlength=1 << BITS) * positive[2] / max(1, unlabelled[2])
+    return np.flatnonzero((seen >= 5) & (seen >= 3 * chance) & (seen - chance >= 4 * np.sqrt(chance + 1)))
+
+
+def estimated_prior(positive: tuple[np.ndarray, np.ndarray, int], unlabelled: tuple[np.ndarray, np.ndarray, int]) -> float:
+    """The share of toxic texts among unlabelled ones.
+
+    Texts with at least so many typical words are some share of the toxic and
+    some share of the unlabelled texts. The second over the first bounds the
+    prior from above, and the least such bound is taken, as long as a fifth of
+    the toxic texts have that many.
+    """
+    typical = np.zeros(1 << BITS, bool)
+    typical[typical_words(positive, unlabelled)] = True
+    toxic, mixed = (np.bincount(rows[typical[buckets]], minlength=max(1, n)) for buckets, rows, n in (positive, unlabelled))
+    bounds = [(mixed >= least).mean() / (toxic >= least).mean() for least in range(1, int(toxic.max()) + 1)
+              if (toxic >= least).mean() >= 0.2]
+    return float(np.clip(min(bounds, default=0), 0.001, 0.99))
+
+
 def train(positive: tuple[np.ndarray, np.ndarray, int], unlabelled: tuple[np.ndarray, np.ndarray, int], prior: float,
           passes: int = 100, parts: int = 8, rate: float = 0.05, shrink: float = 1e-5) -> tuple[np.ndarray, float]:
     """Word weights and bias from word buckets, their rows and the number of rows of both kinds of text.
 
-    Only words get a weight that are clearly more frequent in toxic texts:
-    in at least 5 of them, 3 times as often as in unlabelled ones, and 4
-    standard deviations above what chance gives.
+    Only typical words of toxic texts get a weight.
     """
-    seen = np.bincount(positive[0], minlength=1 << BITS)
-    chance = np.bincount(unlabelled[0], minlength=1 << BITS) * positive[2] / max(1, unlabelled[2])
-    known = np.flatnonzero((seen >= 5) & (seen >= 3 * chance) & (seen - chance >= 4 * np.sqrt(chance + 1)))
+    known = typical_words(positive, unlabelled)
     number = np.full(1 << BITS, -1)
     number[known] = np.arange(len(known))
     weights, bias = np.zeros(len(known)), np.array([np.log(prior / (1 - prior))])
@@ -70,13 +93,15 @@ def train(positive: tuple[np.ndarray, np.ndarray, int], unlabelled: tuple[np.nda
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     label_column: str = "toxic", most_toxic: int = 4000, most_unlabelled: int = 16000,
-                    threshold: float = 0.7, keep_columns: bool = False) -> DataFrame:
+                    threshold: float = 0.7, keep_columns: bool = False, prior: float | None = None) -> DataFrame:
     """Score every text from 0 to 1 for toxicity.
 
     The model learns from at most ``most_toxic`` texts labelled toxic and
     ``most_unlabelled`` texts taken without their labels, all outside the
-    held-out fold, which the CRC-32 of the id decides. The share of toxic text
-    is that among the labelled rows outside it. Without toxic examples every
+    held-out fold, which the CRC-32 of the id decides. ``prior`` is the share of
+    toxic text. If it isn't given, it is that among the labelled rows outside
+    the fold, or estimated from the unlabelled text if all of these are toxic.
+    Without toxic examples every
     text scores 0. Returns one row per input row: the id (with
     ``keep_columns`` all columns), ``held_out``,
     ``score`` and ``predicted`` (1 from ``threshold`` on). NULL texts score as
@@ -84,15 +109,17 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     """
     seen = ~in_fold(id_column, FOLDS, HELD_OUT)
     known = labels.where(seen & F.col(label_column).isin(0, 1))
-    prior = known.agg(F.avg(label_column)).first()[0]
+    labelled = known.agg(F.avg(label_column)).first()[0]
 
-    if prior:
+    if labelled:
         samples = []
         for chosen, most in ((known.where(F.col(label_column) == 1), most_toxic), (docs.where(seen), most_unlabelled)):
             chosen = chosen.select(F.col(id_column).alias("id"), F.lit(0).alias("target"))
             buckets, rows, _, target = sampled_features(docs, chosen, id_column, text_column, BITS, most, stems=STEMS)
             samples.append((buckets, rows, len(target)))
-        weights, bias = train(*samples, min(prior, 0.99))
+        if prior is None:
+            prior = labelled if labelled < 1 else estimated_prior(*samples)
+        weights, bias = train(*samples, float(np.clip(prior, 0.001, 0.99)))
     else:
         weights, bias = np.zeros(1 << BITS), -np.inf
     model = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
