@@ -21,11 +21,14 @@ from crease.session import checkpoint_root
 ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
-def sentences(words: Words) -> np.ndarray:
+def sentences(words: Words, break_every: int = 8) -> np.ndarray:
     """First word of every sentence, and at the end the number of words.
 
     A sentence ends after a word with a full stop, question or exclamation
-    mark at its end, at a line break and at the text's end.
+    mark at its end, at a line break and at the text's end. A sentence of more
+    than ``break_every`` words is also cut after some words, on average one in
+    as many, that their hashes pick. Copies that begin or end in mid-sentence so have most of their
+    sentences whole.
     """
     n = len(words.text)
     if not n:
@@ -34,6 +37,9 @@ def sentences(words: Words) -> np.ndarray:
     ends = ENDS[words.data[words.ends - 1]]
     ends[:-1] |= (lines[words.starts[1:]] > lines[words.ends[:-1]]) | (words.text[1:] != words.text[:-1])
     ends[-1] = True
+    last = np.flatnonzero(ends)
+    length = np.diff(last, prepend=-1)
+    ends |= (words.hashes % np.uint64(break_every) == 0) & np.repeat(length > break_every, length)
     return np.append(0, np.flatnonzero(ends) + 1)
 
 
@@ -58,12 +64,13 @@ def sentence_runs(words: Words, most: int, enough_words: int) -> tuple[np.ndarra
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", most: int = 3,
-                             enough_words: int = 50, least_words: int = 12) -> DataFrame:
+                             enough_words: int = 20, least_words: int = 30) -> DataFrame:
     """All rows and columns of ``docs`` with repeated passages cut out of the text.
 
     A run has ``most`` sentences, or fewer that have ``enough_words`` already
     or end the text. Repeated runs that touch or overlap are one passage, which
-    is cut if it has ``least_words``; shorter ones are too common to count.
+    is cut if it has ``least_words``; shorter ones are too common to count. What
+    is cut can begin or end in mid-sentence, see ``sentences``.
     Letter case and white space between words don't matter. Adds ``removed``,
     the first byte and the end of every range cut out of the original text. A
     text of ``least_words`` or more that repeats earlier ones altogether becomes
@@ -92,7 +99,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     repeated = (runs().groupBy("run").agg(F.min(F.struct("id", "place")).alias("first"), F.max(F.struct("id", "place")).alias("last"))
                 .where("first < last").select("run", "first").checkpoint())
     marks = (runs(_filter(spark, repeated.select("run"))).join(repeated, "run")
-             .where(F.struct("id", "place") > F.col("first"))
+             .where(F.col("id").isNotNull() & (F.struct("id", "place") > F.col("first")))
              .groupBy("id").agg(F.collect_set(F.struct("place", "size")).alias("_marks")))
     marked = docs.drop("removed").join(marks.withColumnRenamed("id", "_marked"), F.col(id_column) == F.col("_marked"), "left").drop("_marked")
     names = [c for c in marked.columns if c != "_marks"]

@@ -151,6 +151,8 @@ def test_classifiers_separate_held_out_texts(spark):
         kept = scores(table, known, keep_columns=True)
         assert kept.columns == [*table.columns, "held_out", "score", "predicted"]
         assert scores(table, known.limit(0)).count() == 602
+    only_toxic = toxicity_classifier.toxicity_scores(table, known.where("toxic = 1")).where("doc_id < 600").collect()
+    assert np.mean([r.predicted == labels[r.doc_id][2] for r in only_toxic]) > 0.95
 
 
 def test_archive_round_trip(spark, scratch):
@@ -184,7 +186,25 @@ def test_repeated_passages_are_cut_to_their_end(spark):
     texts = [f"{uneven} Alpha ends.", f"Beta starts. {uneven} Beta ends.", f"Gamma.\n{lines}", f"Delta.\n{lines}", lines,
              f"Eps.\n{few}\nEps ends.", f"Zeta.\n{few}\nZeta ends.", f"Eta.\n{' '.join(WORDS[60:80])}. {' '.join(WORDS[80:100])}.", uneven]
     rows = {r.doc_id: r.text for r in repeated_passages.remove_repeated_passages(docs(spark, texts)).collect()}
-    assert [rows[i] for i in range(9)] == [texts[0], "Beta starts. Beta ends.", texts[2], "Delta.\n", "", *texts[5:8], ""]
+    assert [rows[i] for i in range(9)] == [texts[0], "Beta starts. Beta ends.", texts[2], "Delta.\n", "", *texts[5:7], "Eta.\n", ""]
+
+
+def test_copies_that_begin_and_end_inside_sentences_are_cut(spark):
+    random = np.random.default_rng(8)
+    prose = lambda name, n: [f"{name}{i}" + ("." if random.random() < 0.07 else "") for i in range(n)]
+    passages = [prose(f"p{k}x", 80) for k in range(12)]
+    texts = [[*prose(f"a{i}x", 25), *passages[i % 12], *prose(f"z{i}x", 25)] for i in range(36)]
+    rows = repeated_passages.remove_repeated_passages(docs(spark, [" ".join(t) for t in texts])).collect()
+    lost = 0
+    for r in rows:
+        kept = collections.Counter(words(r.text))
+        # What a plain comparison of all runs of 50 words finds: everything that an earlier text has, and no more.
+        repeated = passages[r.doc_id % 12] if r.doc_id >= 12 else []
+        gone = collections.Counter(texts[r.doc_id]) - kept
+        assert not gone - collections.Counter(repeated)
+        assert sum(gone.values()) >= 0.5 * len(repeated)
+        lost += sum(gone.values())
+    assert lost >= 0.8 * 24 * 80
 
 
 @needs_tokenizers
