@@ -55,11 +55,22 @@ PLAYER_REQUESTS = _struct(("request_id", _L), ("submitted_at", T.TimestampType()
                           ("first_name", _S), ("last_name", _S), ("country", _S),
                           ("playing_role", _S), ("batting_style", _S), ("bowling_style", _S))
 
+DELIVERIES = _struct(("match_id", _L), ("innings_number", _L), ("batting_team_id", _L), ("bowling_team_id", _L),
+                     ("delivery_no", _L), ("over_number", _L), ("batter_id", _L), ("non_striker_id", _L),
+                     ("bowler_id", _L), ("runs_batter", _L), ("extras", _L), ("extra_type", _S), ("dismissal", _S),
+                     ("player_out_id", _L), ("fielder_id", _L))
+_CHANGE = (("change_id", _L), ("submitted_at", T.TimestampType()), ("action", _S))
+PLAYER_CHANGES = _struct(*_CHANGE, ("player_id", _L), *((f.name, f.dataType) for f in PLAYERS.fields[1:]))
+MATCH_CHANGES = _struct(*_CHANGE, ("match_id", _L), *((f.name, f.dataType) for f in MATCHES.fields[1:]))
+
 INPUT_TABLES: dict[str, T.StructType] = {
     "roster_lines": ROSTER_LINES,
     "feed_payloads": FEED_PAYLOADS,
     "match_requests": MATCH_REQUESTS,
     "player_requests": PLAYER_REQUESTS,
+    "deliveries": DELIVERIES,
+    "player_changes": PLAYER_CHANGES,
+    "match_changes": MATCH_CHANGES,
 }
 
 # Fields of one live-feed match record, in the feed's own order.

@@ -74,5 +74,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, such as a mark that something is done; an existing one stays."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(jpath)
+
+
 def is_local_dir(path: str) -> bool:
     return os.path.isdir(local_path(path))

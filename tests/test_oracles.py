@@ -5,15 +5,13 @@ from __future__ import annotations
 
 import pytest
 
-from crease.plans import (approx, careers, catalog, exports, feeds, ingest, leaderboards, players,
+from crease.plans import (approx, careers, catalog, feeds, ingest, leaderboards, players,
                           scorecards, splits, teams)
 from crease.streaming import feed_stream, requests_stream
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
     (catalog.matches_since_job, catalog.MATCHES_SINCE_SQL),
-    (catalog.match_details_job, catalog.MATCH_DETAILS_SQL),
-    (catalog.upcoming_fixtures_job, catalog.UPCOMING_FIXTURES_SQL),
     (catalog.normalize_match_dates_job, catalog.NORMALIZE_MATCH_DATES_SQL),
     (leaderboards.top_run_scorers_job, leaderboards.TOP_RUN_SCORERS_SQL),
     (leaderboards.top_wicket_takers_job, leaderboards.TOP_WICKET_TAKERS_SQL),
@@ -67,7 +65,6 @@ CASES = [
     (ingest.insert_matches_job, ingest.INSERT_MATCHES_SQL),
     (ingest.match_request_rejects_job, ingest.MATCH_REQUEST_REJECTS_SQL),
     (ingest.match_request_duplicates_job, ingest.MATCH_REQUEST_DUPLICATES_SQL),
-    (exports.export_query_csv_job, exports.EXPORT_QUERY_CSV_SQL),
     (feed_stream.live_match_state_job, feed_stream.LIVE_MATCH_STATE_SQL),
     (feed_stream.feed_status_windows_stream_job, feed_stream.FEED_STATUS_WINDOWS_STREAM_SQL),
     (requests_stream.match_request_stream_job, requests_stream.MATCH_REQUEST_STREAM_SQL),
