@@ -22,6 +22,7 @@ from crease.operators.rows import first_per_key
 from crease.plans.common import as_of_column
 from crease.plans.sql_text import MATCH_DATE_SQL
 from crease.schemas import FORMATS, MATCH_STATUSES
+from crease.session import path_exists
 from crease.sources import roster
 from crease.sources.store import append_logged, append_new, read_stored
 from crease.sources.tables import CricketTables
@@ -95,6 +96,32 @@ def import_rosters_into(spark: SparkSession, lines: DataFrame, warehouse: str,
     return logged
 
 
+def import_roster_folder(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Import every roster CSV file of a folder that isn't imported yet, and account for each file.
+
+    Returns ``file_name`` (relative to the folder), ``has_name`` (whether its
+    header has a name column), ``records`` (its non-empty lines after the
+    header), and what became of them: ``imported`` players, ``unnamed`` ones,
+    and ``repeats`` of a name that stands earlier in the file. A missing folder
+    imports nothing, and a file without any bytes is passed over.
+    """
+    counts = ("records", "imported", "unnamed", "repeats")
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], f"file_name string, has_name boolean, {', '.join(f'{c} long' for c in counts)}")
+    lines = roster.roster_lines_from_files(spark, folder)
+    imported = import_rosters_into(spark, lines, warehouse).groupBy("file_name").agg(F.count(F.lit(1)).alias("imported"))
+    named = roster.roster_headers(lines).select("file_name", (F.col("name_pos") > 0).alias("has_name"))
+    records = (lines.where((F.col("line_no") > 1) & (F.col("line") != "")).groupBy("file_name").agg(F.count(F.lit(1)).alias("records")))
+    nameless = roster.roster_rows(lines).where("name is null").groupBy("file_name").agg(F.count(F.lit(1)).alias("unnamed"))
+    found = named
+    for part in (records, imported, nameless):
+        found = found.join(part, "file_name", "left")
+    return (found.fillna(0, ["records", "imported", "unnamed"])
+            .withColumn("unnamed", F.when(F.col("has_name"), F.col("unnamed")).otherwise(F.col("records")))
+            .withColumn("repeats", F.col("records") - F.col("imported") - F.col("unnamed"))
+            .select("file_name", "has_name", *counts))
+
+
 # ---------------------------------------------------------------- new players
 
 def _players_from_requests(requests: DataFrame, base: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions import full_name, trim_unicode
@@ -81,8 +81,68 @@ def referential_integrity_report(matches: DataFrame, teams: DataFrame, venues: D
     return out
 
 
+#: Names up to this length are found by their forms with one letter left out, longer ones by their halves.
+SHORT_NAME = 40
+
+
+def _near_keys(name: Column, stored: bool) -> Column:
+    """Keys of which two names share one if a single letter tells them apart.
+
+    Of two short names, one without a letter is the other, or both are the
+    same without one letter each. Of a long name, one half is whole in the
+    other name; its place follows from the lengths, which differ by one at
+    most.
+    """
+    n = F.length(name)
+    forms = F.transform(F.sequence(F.lit(0), n), lambda i: F.xxhash64(F.concat(
+        F.substring(name, F.lit(1), i), F.substring(name, i + 2, n))))
+
+    def halves(length: Column) -> Column:
+        first = F.floor(length / 2).cast("int")
+        return F.array(F.xxhash64(F.lit("first"), length, F.left(name, first)), F.xxhash64(F.lit("last"), length, F.right(name, length - first)))
+
+    long = halves(n) if stored else F.flatten(F.array(*(halves(n + d) for d in (-1, 0, 1))))
+    # Both ways apply near the limit, where one name may be short and the other long.
+    return F.concat(F.when(n <= SHORT_NAME + 1, forms).otherwise(F.array().cast("array<long>")),
+                    F.when(n > SHORT_NAME, long).otherwise(F.array().cast("array<long>")))
+
+
+def player_request_lookalikes(requests: DataFrame, players: DataFrame) -> DataFrame:
+    """New-player requests with a stored player whose name is the same or one letter off.
+
+    Letter case and extra white space don't matter; empty names match nothing.
+    ``same`` and ``near`` count the stored players with the same name and with
+    one that a single inserted, deleted or replaced letter tells apart;
+    ``closest_id`` is the closest of them, the smallest id on ties. Names are
+    compared once however many players or requests share them, and only where
+    they share a key.
+    """
+    part = lambda c: F.coalesce(F.col(c), F.lit(""))
+    name = F.lower(collapse_whitespace(F.concat(part("first_name"), F.lit(" "), part("last_name"))))
+    asked = requests.select("request_id", name.alias("name")).where("name != ''")
+    stored = (players.select("id", name.alias("name")).where("name != ''")
+              .groupBy("name").agg(F.count(F.lit(1)).alias("players"), F.min("id").alias("id")))
+    left = asked.select("name").distinct().select("name", F.explode(F.array_distinct(_near_keys(F.col("name"), False))).alias("key"))
+    right = stored.select(F.col("name").alias("other"), "players", "id",
+                          F.explode(F.array_distinct(_near_keys(F.col("name"), True))).alias("key"))
+    pairs = (left.join(right, "key").select("name", "other", "players", "id",
+                                            F.levenshtein("name", "other", 1).alias("distance"))
+             .where("distance >= 0").distinct())
+    found = pairs.groupBy("name").agg(
+        F.sum(F.when(F.col("distance") == 0, F.col("players")).otherwise(0)).alias("same"),
+        F.sum(F.when(F.col("distance") == 1, F.col("players")).otherwise(0)).alias("near"),
+        F.min_by("id", F.struct("distance", "id")).alias("closest_id"))
+    return asked.join(found, "name").select("request_id", "same", "near", "closest_id")
+
+
 # ---------------------------------------------------------------- jobs
 
+def player_request_lookalikes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = CricketTables(spark, tables_dir)
+    return player_request_lookalikes(t.player_requests, t.players)
+
+
+
 def namesake_players_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return namesake_players(CricketTables(spark, tables_dir).players)
 

@@ -11,8 +11,9 @@ name, the leftmost ``country`` the country, and the leftmost of ``role`` or
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from crease.functions import split_name
 from crease.operators.rows import spread_input
@@ -88,15 +89,27 @@ def roster_rejects(lines: DataFrame) -> DataFrame:
     return no_name.unionByName(missing)
 
 
-def roster_lines_from_files(spark, path: str) -> DataFrame:
-    """Read uploaded roster CSV files into the line table (file_name, line_no, line).
+def _relative_name(spark: SparkSession, folder: str) -> Column:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(jpath).toUri().getPath().rstrip("/")
+    # File paths are encoded as in addresses, except that a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    return F.substring(path, len(root) + 2, 1 << 30)
 
-    Each file is read whole, so its lines keep their order and numbers; roster
-    uploads are small files, and every file is still read by its own task.
-    A trailing line break does not add an empty last line.
+
+def roster_lines_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded roster CSV files as the line table (file_name, line_no, line).
+
+    ``file_name`` is relative to the folder. A large file is read in several
+    splits; how many lines come before each split gives its first line number.
+    A trailing line break does not add an empty last line, and a file without
+    any bytes gives no row.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("_text"))
-    lines = files.select("file_name", F.posexplode(F.split(F.regexp_replace("_text", r"\r?\n$", ""),
-                                                           r"\r?\n")).alias("_i", "line"))
-    return lines.select("file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
+    lines = spark.read.option("recursiveFileLookup", True).text(folder).select(
+        _relative_name(spark, folder).alias("file_name"), F.col("_metadata.file_block_start").alias("_split"),
+        F.col("value").alias("line"), F.monotonically_increasing_id().alias("_id"))
+    before = Window.partitionBy("file_name").orderBy("_split")
+    splits = (lines.groupBy("file_name", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .select("file_name", "_split", (F.sum("_n").over(before) - F.col("_n") - F.col("_first") + 1).alias("_shift")))
+    return (lines.join(splits, ["file_name", "_split"])
+            .select("file_name", (F.col("_id") + F.col("_shift")).alias("line_no"), "line"))

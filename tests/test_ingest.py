@@ -137,6 +137,42 @@ def test_roster_lines_from_files(spark, scratch):
     assert out == [("Bo", "Lee", None, None), ("Roy,", "Ana", "India", None)]
 
 
+def test_large_roster_file_keeps_its_line_numbers(spark, scratch):
+    from crease.sources.roster import roster_lines_from_files
+    # A made-up roster that is read in several splits.
+    with open(f"{scratch}/long.csv", "w") as fh:
+        fh.write("name\n" + "".join(f"Player {i}\n" for i in range(2, 5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        lines = roster_lines_from_files(spark, scratch)
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1
+        assert {r.line_no: r.line for r in lines.collect()} == {1: "name"} | {i: f"Player {i}" for i in range(2, 5000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_roster_folder_is_accounted_for_file_by_file(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/in/20% new")
+    # Made-up uploads.
+    files = {"a.csv": "Player,Country\nAnn Lee,India\n\nBo Ray,\nAnn  Lee,Fiji\nNA,India\n", "20% new/b+c.csv": "Team,Runs\nReds,4\nBlues,5\n",
+             "empty.csv": "", "head.csv": "name"}
+    for name, text in files.items():
+        with open(f"{scratch}/in/{name}", "w") as fh:
+            fh.write(text)
+    spark.createDataFrame([(7, "Old", "Hand", *[None] * 4)], PLAYERS).write.parquet(f"{scratch}/wh/players.parquet")
+    expected = [("20% new/b+c.csv", False, 2, 0, 2, 0), ("a.csv", True, 4, 2, 1, 1), ("head.csv", True, 0, 0, 0, 0)]
+    assert sorted(map(tuple, ingest.import_roster_folder(spark, f"{scratch}/in", f"{scratch}/wh").collect())) == expected
+    with open(f"{scratch}/in/later.csv", "w") as fh:
+        fh.write("name\nCy Fox\n")
+    again = ingest.import_roster_folder(spark, f"{scratch}/in", f"{scratch}/wh").collect()
+    assert sorted(map(tuple, again)) == [*expected, ("later.csv", True, 1, 1, 0, 0)]
+    stored = spark.read.parquet(f"{scratch}/wh/players.parquet").collect()
+    assert sorted((r.id, r.first_name) for r in stored) == [(7, "Old"), (8, "Ann"), (9, "Bo"), (10, "Cy")]
+    assert ingest.import_roster_folder(spark, f"{scratch}/nowhere", f"{scratch}/wh").count() == 0
+
+
 @pytest.mark.parametrize("partitions", [1, 4, 9])
 def test_first_per_key_ignores_partitioning(spark, partitions):
     from crease.operators.rows import first_per_key
