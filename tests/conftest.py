@@ -24,7 +24,7 @@ TABLES = ["teams", "venues", "players", "matches", "player_stats", "performances
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="crease-test-ckpt-")
-    session = (SparkSession.builder.master("local[*]")
+    session = (SparkSession.builder.master("local[*]").config("spark.driver.memory", "4g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
