@@ -26,6 +26,21 @@ def dated_matches(matches: DataFrame) -> DataFrame:
     return matches.withColumn("match_date", parse_match_date("match_date"))
 
 
+def matches_dated(matches: DataFrame, first: Column, last: Column | None = None) -> DataFrame:
+    """Matches with a usable date from ``first`` to ``last``, the date parsed.
+
+    A usable text begins with a date that is the UTC date or next to it, so
+    texts outside a range one day wider are left out first. That comparison
+    is pushed down to the scan, which can skip whole row groups.
+    """
+    text = F.col("match_date")
+    near = text >= F.date_sub(first, 1).cast("string")
+    if last is not None:
+        near &= text < F.date_add(last, 2).cast("string")
+    dated = dated_matches(matches.where(near)).where(F.col("match_date") >= first)
+    return dated if last is None else dated.where(F.col("match_date") <= last)
+
+
 def counted_format(c: Column | str = "match_type") -> Column:
     """The format of a match when its type is exactly Test, ODI or T20I, else NULL."""
     col = F.col(c) if isinstance(c, str) else c

@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from crease.plans import catalog, leaderboards, players
+from crease.plans.common import matches_dated
 from tests.test_oracles import CASES, IDS
 
 
@@ -76,3 +79,19 @@ def test_spread_input_leaves_wide_inputs_alone(spark):
     assert spread_input(wide, 8) is wide
     narrow = spark.range(0, 1000, numPartitions=1)
     assert spread_input(narrow, 8).rdd.getNumPartitions() == 8
+
+
+def test_date_bounds_reach_the_scan(spark, small_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    for df in (catalog.recent_matches_job(spark, small_dir, as_of="2026-07-01"), catalog.matches_since_job(spark, small_dir),
+               catalog.upcoming_fixtures_job(spark, small_dir, "2026-12-20")):
+        assert "GreaterThanOrEqual(match_date,20" in _plan(df)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_date_bounds_keep_dates_with_offsets(spark):
+    texts = ["2026-01-09T23:00:00-05:00", "2026-01-09T23:00:00", "2026-01-11T00:30:00+02:00", "2026-01-11", "2026-01-10", "2026-01-08"]
+    matches = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, match_date string")
+    day = F.lit("2026-01-10").cast("date")
+    assert sorted(r.id for r in matches_dated(matches, day, day).collect()) == [0, 2, 4]
+    assert sorted(r.id for r in matches_dated(matches, day).collect()) == [0, 2, 3, 4]
