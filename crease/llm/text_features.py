@@ -88,11 +88,11 @@ def sampled_features(docs: DataFrame, chosen: DataFrame, id_column: str, text_co
     kind = rows.schema["id"].dataType.simpleString()
     found = rows.mapInArrow(extract, f"id {kind}, target int, buckets array<int>, figures array<double>").toArrow().sort_by("id")
     if not len(found):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, len(STRUCTURE))), np.zeros(0)
+        return np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros((0, len(STRUCTURE))), np.zeros(0)
     lists = found["buckets"].combine_chunks()
     sizes = np.diff(lists.offsets.to_numpy())
     figures = np.array(found["figures"].to_pylist(), float).reshape(len(found), -1)
-    return lists.flatten().to_numpy(), np.repeat(np.arange(len(found)), sizes), figures, found["target"].to_numpy()
+    return lists.flatten().to_numpy(), np.repeat(np.arange(len(found), dtype=np.int32), sizes), figures, found["target"].to_numpy()
 
 
 class Adam:

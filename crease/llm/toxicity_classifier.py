@@ -55,7 +55,7 @@ def train(positive: tuple[np.ndarray, np.ndarray, int], unlabelled: tuple[np.nda
     Only typical words of toxic texts get a weight.
     """
     known = typical_words(positive, unlabelled)
-    number = np.full(1 << BITS, -1)
+    number = np.full(1 << BITS, -1, np.int32)
     number[known] = np.arange(len(known))
     weights, bias = np.zeros(len(known)), np.array([np.log(prior / (1 - prior))])
     steps = Adam([weights, bias], rate)
@@ -64,10 +64,11 @@ def train(positive: tuple[np.ndarray, np.ndarray, int], unlabelled: tuple[np.nda
     def deal(sample: tuple[np.ndarray, np.ndarray, int]) -> list[tuple[np.ndarray, np.ndarray, int]]:
         buckets, rows, n = sample
         keep = number[buckets] >= 0
+        buckets, rows = number[buckets[keep]], rows[keep]
         part, place = random.permutation(n) % parts, np.zeros(n, np.int64)
         for p in range(parts):
             place[part == p] = np.arange((part == p).sum())
-        return [(number[buckets[keep & (part[rows] == p)]], place[rows[keep & (part[rows] == p)]], int((part == p).sum()))
+        return [(buckets[part[rows] == p], place[rows[part[rows] == p]], int((part == p).sum()))
                 for p in range(parts)]
 
     toxic, mixed = deal(positive), deal(unlabelled)
