@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from crease.functions import iso_date, parse_match_date
 from crease.plans.ingest import MATCH_COLUMNS, PLAYER_COLUMNS
@@ -95,6 +96,30 @@ def apply_match_changes(changes: DataFrame, matches: DataFrame) -> DataFrame:
     return change_matches(matches, judge_match_changes(changes, matches).where("reason is null"))
 
 
+def player_history(changes: DataFrame, players: DataFrame) -> DataFrame:
+    """Every version of each player's record with the time during which it was valid.
+
+    ``version`` counts a player's versions from 1. The first has no
+    ``valid_from`` and the current one no ``valid_to``; a deletion ends the last
+    version. Changes submitted at the same moment take effect together, and
+    those that alter nothing begin no version. Rejected changes don't count.
+    """
+    fields = PLAYER_COLUMNS[1:]
+    accepted = judge_player_changes(changes, players).where("reason is null")
+    # One row per player and moment, with a partial step before the shuffle.
+    steps = accepted.groupBy("player_id", F.col("submitted_at").alias("valid_from")).agg(
+        F.max(F.col("action") == "delete").alias("gone"),
+        *(F.max_by(c, F.when((F.col("action") == "update") & F.col(c).isNotNull(), F.col("change_id"))).alias(c) for c in fields))
+    first = players.select(F.col("id").alias("player_id"), F.lit(None).cast("timestamp").alias("valid_from"), F.lit(False).alias("gone"), *fields)
+    in_time = Window.partitionBy("player_id").orderBy(F.col("valid_from").asc_nulls_first())
+    states = first.union(steps).select("player_id", "valid_from", "gone", *(F.last(c, ignorenulls=True).over(in_time).alias(c) for c in fields))
+    record = F.struct(*fields)
+    return (states.withColumn("_before", F.lag(record).over(in_time))
+            .where(F.col("valid_from").isNull() | F.col("gone") | ~record.eqNullSafe(F.col("_before")))
+            .withColumn("version", F.row_number().over(in_time)).withColumn("valid_to", F.lead("valid_from").over(in_time))
+            .where(~F.col("gone")).select("player_id", "version", "valid_from", "valid_to", *fields))
+
+
 # ---------------------------------------------------------------- storing
 
 def _finish_batches(spark: SparkSession, warehouse: str, table: str, log_name: str,
@@ -151,3 +176,9 @@ def apply_player_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_match_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = CricketTables(spark, tables_dir)
     return apply_match_changes(t.table("match_changes"), t.matches)
+
+
+def player_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions of the stored players under the landed changes."""
+    t = CricketTables(spark, tables_dir)
+    return player_history(t.table("player_changes"), t.players)

@@ -1,4 +1,4 @@
-"""Learned models on Spark MLlib: match outcomes, playing roles and player styles.
+"""Learned models on Spark MLlib: match outcomes, innings totals, playing roles and player styles.
 
 Features are aggregated per match or per player with ordinary grouped
 aggregates, and the estimators train on the distributed feature tables.
@@ -7,23 +7,31 @@ aggregates, and the estimators train on the distributed feature tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from crease.functions import balls_from_overs, full_name
+from crease.operators.rows import distinct_rows
 from crease.plans.common import dated_matches, unique_performances
+from crease.plans.deliveries import INNINGS, is_wicket
 from crease.schemas import PLAYING_ROLES
+from crease.session import checkpoint_root
 from crease.sources.tables import CricketTables
 
 # Matches dated before this day train the outcome model; later ones are scored.
 OUTCOME_SPLIT = dt.date(2025, 1, 1)
+# The last over of the first half of an innings, by format.
+FIRST_HALF = {"ODI": 25, "T20I": 10}
+HALF_FEATURES = ("runs_so_far", "wickets_so_far", "recent_runs", "recent_wickets")
 
 
 def labelled_matches(matches: DataFrame, teams: DataFrame) -> DataFrame:
@@ -58,9 +66,9 @@ def match_outcome_model(matches: DataFrame, teams: DataFrame,
     train = data.where(F.col("match_date") < F.lit(split))
     test = data.where(F.col("match_date") >= F.lit(split))
     stages = [
-        StringIndexer(inputCols=["match_type", "toss_decision"], outputCols=["_mt", "_td"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["team1_id", "team2_id", "_mt", "_td"],
+        StringIndexer(inputCols=["team1_id", "team2_id", "match_type", "toss_decision"],
+                      outputCols=["_i1", "_i2", "_mt", "_td"], handleInvalid="keep"),
+        OneHotEncoder(inputCols=["_i1", "_i2", "_mt", "_td"],
                       outputCols=["_h1", "_h2", "_hmt", "_htd"], handleInvalid="keep"),
         VectorAssembler(inputCols=["_h1", "_h2", "_hmt", "_htd", "toss"], outputCol="features"),
         LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0),
@@ -172,8 +180,56 @@ def team_strength_ratings(matches: DataFrame, teams: DataFrame, reg: float = 0.0
                           "matches")
 
 
+def innings_at_half(deliveries: DataFrame, matches: DataFrame, recent: int = 5) -> DataFrame:
+    """Limited-overs innings that went past their first half: the state at that point, and the final total.
+
+    ``recent_`` figures are those of the half's last ``recent`` overs.
+    """
+    # Overs first: that leaves a sixth of the rows, spread evenly, to meet the matches.
+    overs = distinct_rows(deliveries).groupBy(*INNINGS, "over_number").agg(
+        F.sum(F.col("runs_batter") + F.col("extras")).alias("runs"), F.sum(is_wicket().cast("long")).alias("wickets"))
+    formats = matches.where(F.col("match_type").isin(*FIRST_HALF)).select(F.col("id").alias("match_id"), F.col("match_type").alias("format"))
+    half = F.coalesce(*(F.when(F.col("format") == name, last) for name, last in FIRST_HALF.items()))
+    first = F.col("over_number") <= half
+    late = first & (F.col("over_number") > half - recent)
+    sums = [F.coalesce(F.sum(F.when(part, F.col(figure))), F.lit(0)).cast("double").alias(name)
+            for name, part, figure in zip(HALF_FEATURES, (first, first, late, late), ("runs", "wickets") * 2, strict=True)]
+    return (overs.join(formats, "match_id").groupBy(*INNINGS, "format")
+            .agg(F.sum("runs").alias("total"), F.max(~first).alias("_later"), *sums).where("_later").drop("_later"))
+
+
+def innings_total_forecast(deliveries: DataFrame, matches: DataFrame, holdout_mod: int = 5) -> DataFrame:
+    """Forecast totals of limited-overs innings in held-out matches (id divisible by ``holdout_mod``).
+
+    One linear regression for each format learns from the other matches how
+    the runs and wickets of the first half lead to the total; nothing of the
+    second half is a feature. A forecast is never below the runs already made.
+    Without any innings to learn from, a format's forecast is twice those runs.
+    """
+    checkpoint_root(matches.sparkSession)
+    innings = (VectorAssembler(inputCols=list(HALF_FEATURES), outputCol="features")
+               .transform(innings_at_half(deliveries, matches)).checkpoint())
+    held = F.col("match_id") % holdout_mod == 0
+    parts = []
+    for name in FIRST_HALF:
+        of_format = innings.where(F.col("format") == name)
+        train, test = of_format.where(~held), of_format.where(held)
+        if train.isEmpty():
+            scored = test.withColumn("prediction", 2 * F.col("runs_so_far"))
+        else:
+            scored = LinearRegression(labelCol="total", regParam=0.01).fit(train).transform(test)
+        parts.append(scored.select(*INNINGS, "format", "total", F.greatest("prediction", "runs_so_far").alias("forecast")))
+    return reduce(DataFrame.union, parts)
+
+
 # ---------------------------------------------------------------- jobs
 
+def innings_total_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts for the held-out matches of the stored ball-by-ball logs."""
+    t = CricketTables(spark, tables_dir)
+    return innings_total_forecast(t.table("deliveries"), t.matches)
+
+
 def match_outcome_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = CricketTables(spark, tables_dir)
     return match_outcome_model(t.matches, t.teams)

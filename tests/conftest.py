@@ -41,6 +41,11 @@ def small_dir():
     return os.path.join(DATA_DIR, "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def mid_dir():
+    return os.path.join(DATA_DIR, "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(DATA_DIR, "odd")

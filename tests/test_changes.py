@@ -77,3 +77,14 @@ def test_a_stopped_run_is_finished_by_the_next(spark, scratch, monkeypatch, stop
     assert sorted(map(tuple, again)) == [(1, "Zoe", *PLAYERS_AFTER[0][2:]), PLAYERS_AFTER[1]]
     rejects = spark.read.parquet(f"{scratch}/player_change_log_rejects.parquet").collect()
     assert len(rejects) == len(REASONS) and {r.change_id: r.reason for r in rejects} == REASONS
+
+
+def test_player_history_keeps_every_version(spark):
+    players = spark.createDataFrame(PLAYER_ROWS, PLAYERS)
+    requests = spark.createDataFrame([*PLAYER_REQUESTS, (20, _at(7), "update", 1, "Anna", None, None, None, None, None)], PLAYER_CHANGES)
+    ann = ("Batter", "Right")
+    assert sorted(map(tuple, changes.player_history(requests, players).collect())) == [
+        (1, 1, None, _at(5), "Ann", "Lee", "India", *ann, None), (1, 2, _at(5), _at(6), "Anna", "Lee", "", *ann, "Fast"),
+        (1, 3, _at(6), None, "Anna", "Li", "", *ann, "Fast"),
+        (2, 1, None, _at(2), "Bo", "Ray", "Fiji", None, None, None), (2, 2, _at(2), _at(3), "Bob", "Ray", "Fiji", None, None, None),
+        (3, 1, None, None, "Cy", "Fox", None, None, None, None)]
