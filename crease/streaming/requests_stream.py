@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.plans.ingest import insert_matches_into, validate_match_requests
+from crease.session import path_exists
 from crease.streaming.common import batch_folder, output_root, stream_table
 
 
@@ -39,6 +40,8 @@ def match_request_stream(spark: SparkSession, tables_dir: str, output_dir: str |
          .option("checkpointLocation", f"{root}/_checkpoints/requests")
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    if not path_exists(spark, f"{root}/checked"):  # nothing has landed yet
+        return spark.createDataFrame([], "request_id long, valid boolean, reason string, match_date date")
     return spark.read.parquet(f"{root}/checked").drop("batch_id")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from crease.plans import feeds, ingest
@@ -108,3 +110,9 @@ def test_status_windows_continue_after_compaction(spark, scratch, small_dir):
     got = feed_stream.feed_status_windows_stream(spark, f"{scratch}/in", f"{scratch}/w")
     once = feed_stream.feed_status_windows_stream(spark, small_dir, f"{scratch}/once")
     assert _rows(got) == _rows(once)
+
+
+def test_request_stream_over_an_empty_folder(spark, scratch):
+    os.makedirs(f"{scratch}/match_requests.parquet")
+    found = requests_stream.match_request_stream(spark, scratch)
+    assert found.columns == ["request_id", "valid", "reason", "match_date"] and found.isEmpty()
