@@ -10,20 +10,27 @@ from crease.session import is_local_dir, list_children, path_exists, scratch_pat
 from crease.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = 1,
+# File sizes that one micro-batch takes in: a batch costs some seconds however small it is.
+BATCH_BYTES = 256 << 20
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None,
                  schema: T.StructType | None = None) -> DataFrame:
     """Read a table of a warehouse folder as a file stream.
 
     A table stored as a folder is streamed as new files land in it; a table
     stored as a single file is picked out of its parent folder by name.
-    ``files_per_trigger`` bounds the files per micro-batch so that files are
-    taken in arrival order.
+    Files are taken in arrival order, in micro-batches of about ``BATCH_BYTES``,
+    so that many small files don't make many batches; ``files_per_trigger``
+    bounds a batch by its number of files instead.
     """
     use_utc(spark)
     schema = schema or INPUT_TABLES.get(name) or STORED_TABLES[name]
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     path = table_path(tables_dir, name)
     if _is_dir(spark, path):
         return reader.parquet(path)

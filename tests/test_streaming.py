@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from crease.plans import feeds, ingest
+from crease.schemas import INPUT_TABLES
 from crease.sources.tables import read_table
 from crease.streaming import feed_stream, requests_stream
+from crease.streaming.roster_stream import roster_import_stream
 
 
 def _split_input(spark, small_dir, folder, name, order_col, parts):
@@ -116,3 +120,53 @@ def test_request_stream_over_an_empty_folder(spark, scratch):
     os.makedirs(f"{scratch}/match_requests.parquet")
     found = requests_stream.match_request_stream(spark, scratch)
     assert found.columns == ["request_id", "valid", "reason", "match_date"] and found.isEmpty()
+
+
+def _batches(folder, name):
+    return [n for n in os.listdir(f"{folder}/_checkpoints/{name}/commits") if n.isdigit()]
+
+
+@pytest.mark.parametrize("stream, table, order, name", [
+    (feed_stream.feed_status_windows_stream, "feed_payloads", "landed_at", "responses"),
+    (feed_stream.live_match_state, "feed_payloads", "landed_at", "state"),
+    (requests_stream.match_request_stream, "match_requests", "submitted_at", "requests")])
+def test_small_files_share_a_batch(spark, scratch, small_dir, stream, table, order, name):
+    _split_input(spark, small_dir, f"{scratch}/in", table, order, 3)
+    together = stream(spark, f"{scratch}/in", f"{scratch}/a")
+    apart = stream(spark, f"{scratch}/in", f"{scratch}/b", files_per_trigger=1)
+    assert len(_batches(f"{scratch}/a", name)) == 1 and len(_batches(f"{scratch}/b", name)) == 3
+    assert sorted(map(repr, together.collect())) == sorted(map(repr, apart.collect()))
+
+
+def test_small_roster_files_share_a_batch(spark, scratch, small_dir):
+    lines = read_table(spark, small_dir, "roster_lines")
+    lines.repartition(3, "file_name").write.parquet(f"{scratch}/in/roster_lines.parquet")
+    read_table(spark, small_dir, "players").write.parquet(f"{scratch}/wh/players.parquet")
+    found = roster_import_stream(spark, f"{scratch}/in", f"{scratch}/wh", f"{scratch}/out")
+    assert len(_batches(f"{scratch}/out", "rosters")) == 1
+    assert found.count() == ingest.import_players_job(spark, small_dir).count()
+
+
+def test_match_state_writes_one_file_for_each_bucket(spark, scratch, small_dir):
+    feed_stream.live_match_state(spark, small_dir, scratch, buckets=2)
+    for bucket in (0, 1):
+        files = os.listdir(f"{scratch}/state/batch_id=0/bucket={bucket}")
+        assert len([f for f in files if f.endswith(".parquet")]) == 1
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3, 4, 5), (5, 4, 3, 2, 1, 0)])
+def test_status_windows_dont_depend_on_the_order_of_arrival(spark, scratch, order):
+    # Made-up responses: a failed one that is sent again, one in time, one too late, and a later one.
+    start = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
+    live, done = '[{"match_id": 1, "status": "live"}]', '[{"match_id": 2, "status": "done"}, {"match_id": 3, "status": "done"}]'
+    rows = [(1, "a", 0, 1, 500, live), (2, "a", 0, 2, 200, live), (3, "b", 0, 96, 200, done), (3, "b", 0, 96, 200, done),
+            (4, "c", 0, 97, 200, done), (5, "a", 900, 901, 200, live)]
+    for i in order:
+        number, source, fetched, landed, code, body = rows[i]
+        row = {"payload_id": number, "source": source, "fetched_at": start + dt.timedelta(hours=fetched),
+               "landed_at": start + dt.timedelta(hours=landed), "http_status": code, "payload": body}
+        (spark.createDataFrame([row], INPUT_TABLES["feed_payloads"]).coalesce(1)
+         .write.mode("append").parquet(f"{scratch}/in/feed_payloads.parquet"))
+    for files in (1, None):
+        found = feed_stream.feed_status_windows_stream(spark, f"{scratch}/in", f"{scratch}/{files}", files_per_trigger=files)
+        assert sorted((r.source, r.status, r.records) for r in found.collect()) == [("a", "live", 1), ("b", "done", 2)]
