@@ -13,7 +13,7 @@ IMPORT_COLUMNS = ("file_name", "line_no", "id", "first_name", "last_name", "coun
 
 
 def roster_import_stream(spark: SparkSession, tables_dir: str, warehouse: str,
-                         output_dir: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+                         output_dir: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Import roster files as their lines land, appending players to ``warehouse``.
 
     Each micro-batch runs the logged roster import, which skips files already
