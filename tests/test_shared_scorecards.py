@@ -13,7 +13,8 @@ def _plan(df):
 
 
 @pytest.mark.parametrize("query", [
-    lambda t: scorecards.team_squads(t.performances, t.matches)])
+    lambda t: scorecards.team_squads(t.performances, t.matches),
+    lambda t: scorecards.player_career_span(t.performances, t.matches)])
 def test_rows_are_dealt_by_match_before_repeats_are_collapsed(spark, small_dir, query):
     plan = _plan(query(CricketTables(spark, small_dir)))
     assert plan.rindex("HashAggregate") < plan.find("REPARTITION_BY_COL")
