@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions import full_name
-from crease.plans.common import dated_matches, unique_performances
+from crease.plans.common import dated_matches, dealt_by_match, unique_performances
 from crease.schemas import PERFORMANCE_COLUMNS
 from crease.session import scratch_path
 from crease.sources.tables import CricketTables, table_path
@@ -25,7 +25,7 @@ def flat_performances(performances: DataFrame, matches: DataFrame, teams: DataFr
         F.col("id").alias("match_id"), "team1_id", "team2_id", "venue_id", "match_date", "match_type", "winning_team_id")
     first, second = (F.coalesce(F.col("team_id") == F.col(c), F.lit(False)) for c in ("team1_id", "team2_id"))
     name = lambda role: teams.select(F.col("id").alias(f"{role}_id"), F.col("name").alias(role))
-    return (unique_performances(performances).join(played, "match_id")
+    return (unique_performances(dealt_by_match(performances)).join(played, "match_id")
             .withColumn("opponent_id", F.when(first & ~second, F.col("team2_id")).when(second & ~first, F.col("team1_id")))
             .join(players.select(F.col("id").alias("player_id"), full_name("first_name", "last_name").alias("player")), "player_id", "left")
             .join(name("team"), "team_id", "left").join(name("opponent"), "opponent_id", "left")
@@ -46,7 +46,8 @@ def flat_performances_into(spark: SparkSession, tables_dir: str, output_dir: str
     flat = flat_performances(t.performances, t.matches, t.teams, t.venues, t.players)
     flat.write.mode("overwrite").partitionBy("season").parquet(path)
     known = t.matches.select(F.col("id").alias("match_id"))
-    (unique_performances(t.performances).join(known, "match_id", "left_anti").agg(F.count(F.lit(1)).alias("performances"))
+    # Only the rows left by the join, few as a rule, are compared with each other.
+    (unique_performances(t.performances.join(known, "match_id", "left_anti")).agg(F.count(F.lit(1)).alias("performances"))
      .write.mode("overwrite").parquet(table_path(output_dir, "performances_without_match")))
     return spark.read.schema(flat.schema).parquet(path).select(*flat.columns)
 

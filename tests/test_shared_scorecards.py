@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crease.plans import scorecards
+from crease.plans import scorecards, wide
 from crease.sources.tables import CricketTables
 
 
@@ -14,7 +14,8 @@ def _plan(df):
 
 @pytest.mark.parametrize("query", [
     lambda t: scorecards.team_squads(t.performances, t.matches),
-    lambda t: scorecards.player_career_span(t.performances, t.matches)])
+    lambda t: scorecards.player_career_span(t.performances, t.matches),
+    lambda t: wide.flat_performances(t.performances, t.matches, t.teams, t.venues, t.players)])
 def test_rows_are_dealt_by_match_before_repeats_are_collapsed(spark, small_dir, query):
     plan = _plan(query(CricketTables(spark, small_dir)))
     assert plan.rindex("HashAggregate") < plan.find("REPARTITION_BY_COL")
