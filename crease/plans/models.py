@@ -128,7 +128,9 @@ def player_style_clusters(performances: DataFrame, players: DataFrame, k: int =
 
     Returns player_id, full_name, cluster and the profile features used.
     """
-    profiles = player_profiles(performances)
+    checkpoint_root(players.sparkSession)
+    # Stored, because every pass of the training reads the profiles.
+    profiles = player_profiles(performances).checkpoint()
     assembler = VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")

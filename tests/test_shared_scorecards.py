@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crease.plans import scorecards, wide
+from crease.plans import models, scorecards, wide
 from crease.sources.tables import CricketTables
 
 
@@ -19,3 +19,18 @@ def _plan(df):
 def test_rows_are_dealt_by_match_before_repeats_are_collapsed(spark, small_dir, query):
     plan = _plan(query(CricketTables(spark, small_dir)))
     assert plan.rindex("HashAggregate") < plan.find("REPARTITION_BY_COL")
+
+
+@pytest.mark.parametrize("model", [
+    lambda t, rows: models.player_style_clusters(rows, t.players)])
+def test_models_read_the_scorecards_once(spark, small_dir, model):
+    t = CricketTables(spark, small_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert model(t, t.performances.mapInArrow(count, t.performances.schema)).count() > 0
+    assert read.value == t.performances.count()
