@@ -22,6 +22,7 @@ def test_rows_are_dealt_by_match_before_repeats_are_collapsed(spark, small_dir,
 
 
 @pytest.mark.parametrize("model", [
+    lambda t, rows: models.player_role_model(t.players, rows),
     lambda t, rows: models.player_style_clusters(rows, t.players)])
 def test_models_read_the_scorecards_once(spark, small_dir, model):
     t = CricketTables(spark, small_dir)
