@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crease.plans import models, scorecards, wide
+from crease.plans import models, numbered, scorecards, wide
 from crease.sources.tables import CricketTables
 
 
@@ -35,3 +35,16 @@ def test_models_read_the_scorecards_once(spark, small_dir, model):
 
     assert model(t, t.performances.mapInArrow(count, t.performances.schema)).count() > 0
     assert read.value == t.performances.count()
+
+
+def test_exported_queries_share_performances_without_repeats(spark, scratch, small_dir, monkeypatch):
+    seen = []
+
+    def appearances_job(spark, tables_dir):
+        seen.append(scorecards.dedup_performances(CricketTables(spark, tables_dir).performances))
+        return seen[-1]
+
+    monkeypatch.setattr(numbered, "NUMBERED", {1: appearances_job})
+    row = numbered.export_query_catalogue(spark, small_dir, scratch).first()
+    assert row.rows == CricketTables(spark, small_dir).performances.distinct().count()
+    assert "Aggregate" not in _plan(seen[0])
