@@ -8,13 +8,16 @@ from __future__ import annotations
 import collections
 import os
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crease.llm import (embedding_neighbours, ngram_join, perplexity_rules, piece_codec, prefix_tokens, quality_classifier,
-                        repeated_passages, sequence_packing, toxicity_classifier, web_archive)
+                        repeated_passages, sequence_packing, text_features, toxicity_classifier, web_archive)
+from crease.llm.texts import slices
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizer folder")
@@ -100,6 +103,16 @@ def components(nodes, linked):
     return group
 
 
+def test_hashing_long_batches_takes_little_memory():
+    batch = pa.RecordBatch.from_arrays([pa.array(["some words in a made-up text " * 100] * 4000)], ["text"])
+    tracemalloc.start()
+    for part in slices(batch, "text"):
+        text_features.hashed_words(part["text"], 20, (4, 5, 6, 7))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120e6
+
+
 def test_near_copies_equal_brute_force(spark):
     texts = [*ODD, *(" ".join(WORDS[i:i + 60]) for i in range(0, 40, 2)), "One  two", "one two", "one two three four five six"]
     sets = []
