@@ -1,8 +1,9 @@
 """Join of documents whose sets of five-word runs overlap by 75 % or more.
 
-Two linked documents share one of their rarest word runs. Each such run first
-compares its documents with one of them, which joins groups of near copies.
-Documents that this leaves apart meet through nodes, one for each group and
+Two linked documents share one of their rarest word runs. Each such run
+compares its documents with one of them, and again with another one while that
+joins many, which settles groups of near copies. Documents that have too many
+runs of their own can't link with those left. The others meet through nodes, one for each group and
 size below a shared run. A node holds the OR of its documents' token bitmaps and
 their range of sizes, which bound how much any of them can share with one below
 another node; pairs of nodes that cannot reach the threshold are left out. What
@@ -26,7 +27,7 @@ from crease.session import checkpoint_root
 RUN, PERCENT = 5, 75
 #: Bits of a document's token bitmap, kept as 64-bit columns.
 BITMAP = [f"bits{i}" for i in range(8)]
-FILTER_BITS = 25
+FILTER_BITS, LEVEL_BITS = 25, 22
 #: Bytes of text looked at together; working arrays take some hundred times as much.
 SLICE = 1 << 20
 
@@ -78,41 +79,41 @@ def _passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[(hashes & ((1 << FILTER_BITS) - 1)) >> 6] >> (hashes & 63)) & 1 > 0
 
 
-def _surveyed(rows: DataFrame, kind: str, chunk: int = 1_000_000) -> DataFrame:
-    """One row per document (id, n, whole, bitmaps), and rows (run) of runs that are common.
-
-    Common are runs that 3 of the documents with some ``chunk`` runs have; the input is read in such parts.
-    """
-    names = ["id", "n", "whole", *BITMAP, "wide", "run"]
-
+def _surveyed(rows: DataFrame, kind: str) -> DataFrame:
+    """One row per document: id, n, whole and the bitmaps."""
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: list[np.ndarray] = []
-        id_type = None
-
-        def common() -> pa.RecordBatch:
-            runs, times = np.unique(np.concatenate(seen), return_counts=True)
-            runs = runs[times >= 3].view(np.int64)
-            seen.clear()
-            types = [id_type, *[pa.int64()] * (len(BITMAP) + 2), pa.binary()]
-            return pa.RecordBatch.from_arrays([*(pa.nulls(len(runs), t) for t in types), pa.array(runs)], names)
-
         for batch in batches:
-            id_type = batch["id"].type
             for part in slices(batch, "text", SLICE):
                 hashes, n, whole = _sets(part)
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.array(n), pa.array(whole), *(pa.array(b) for b in _bitmaps(hashes, n).T),
-                     pa.array(_wide_maps(hashes, n), pa.binary()), pa.nulls(len(part), pa.int64())], names)
-                seen.append(hashes)
-                if sum(map(len, seen)) >= chunk:
-                    yield common()
-        if seen:
-            yield common()
+                     pa.array(_wide_maps(hashes, n), pa.binary())], ["id", "n", "whole", *BITMAP, "wide"])
+
+    return rows.mapInArrow(survey, f"id {kind}, n long, whole long, {', '.join(f'{b} long' for b in BITMAP)}, wide binary")
+
+
+def _levels(rows: DataFrame) -> Broadcast:
+    """How common runs are, by the ``LEVEL_BITS`` low bits of their hash: the logarithm of their number in an eighth of the texts.
+
+    It only orders the runs of a document, alike in all documents, so an
+    estimate that is off costs work and changes no result.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE):
+                runs, times = np.unique(_sets(part)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(times)], ["run", "n"])
 
-    return rows.mapInArrow(survey, f"id {kind}, n long, whole long, {', '.join(f'{b} long' for b in BITMAP)}, wide binary, run long")
+    some = rows.where(F.pmod(F.xxhash64("text"), F.lit(8)) == 0).select("text")
+    found = (some.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where("n > 1")
+             .groupBy(F.col("run").bitwiseAND((1 << LEVEL_BITS) - 1).cast("int").alias("slot"))
+             .agg(F.floor(F.log2(F.max("n"))).cast("byte").alias("level")).toArrow())
+    levels = np.zeros(1 << LEVEL_BITS, np.int8)
+    levels[found["slot"].to_numpy()] = found["level"].to_numpy()
+    return rows.sparkSession.sparkContext.broadcast(levels)
 
 
-def _leading_runs(rows: DataFrame, common: Broadcast, wanted: Broadcast | None = None) -> DataFrame:
+def _leading_runs(rows: DataFrame, levels: Broadcast, wanted: Broadcast | None = None) -> DataFrame:
     """(run, whole): the rarest quarter of each document's runs and one more.
 
     Two sets that overlap by 75 % share one of these when all documents order
@@ -123,7 +124,7 @@ def _leading_runs(rows: DataFrame, common: Broadcast, wanted: Broadcast | None =
             for part in slices(batch, "text", SLICE):
                 hashes, n, whole = _sets(part)
                 text = np.repeat(np.arange(len(n)), n)
-                order = np.lexsort((_passes(common.value, hashes), text))
+                order = np.lexsort((levels.value[(hashes & np.uint64((1 << LEVEL_BITS) - 1)).astype(np.int64)], text))
                 place = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
                 least = -(-PERCENT * n // 100)
                 order = order[place < (n - least + 1)[text]]
@@ -176,6 +177,41 @@ def _linked(pairs: DataFrame, runs: DataFrame) -> DataFrame:
             .select("a", "b", "runs_a", "runs_b").mapInArrow(compare, "a long, b long").checkpoint())
 
 
+def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of each text's set, and its runs as one binary value."""
+    for batch in batches:
+        for part in slices(batch, "text", SLICE):
+            hashes, n, whole = _sets(part)
+            ends = np.append(0, np.cumsum(n)) * 8
+            runs = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(n), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(hashes)])
+            yield pa.RecordBatch.from_arrays([pa.array(whole), runs.cast(pa.binary())], ["whole", "runs"])
+
+
+def _met(texts: DataFrame) -> DataFrame:
+    """(whole, met): how many runs of each set are in another of the given texts too, or a few more.
+
+    No two of these sets can have more runs in common than either has met.
+    """
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE):
+                yield pa.RecordBatch.from_arrays([pa.array(_sets(part)[0].view(np.int64))], ["run"])
+
+    several = texts.mapInArrow(single, "run long").groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = _filter(texts.sparkSession, several.select("run"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE):
+                hashes, n, whole = _sets(part)
+                sums = np.append(0, np.cumsum(_passes(again.value, hashes)))
+                ends = np.cumsum(n)
+                yield pa.RecordBatch.from_arrays([pa.array(whole), pa.array(sums[ends] - sums[ends - n])], ["whole", "met"])
+
+    return texts.mapInArrow(count, "whole long, met long").groupBy("whole").agg(F.max("met").alias("met"))
+
+
 def _may_link(most: Column, least: Column, left: str, right: str) -> Column:
     """Whether sets below two nodes can overlap enough.
 
@@ -201,9 +237,8 @@ def ngram_join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     checkpoint_root(spark)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    surveyed = _surveyed(rows, kind).checkpoint()
-    every = surveyed.where("run is null").drop("run")
-    common = _filter(spark, surveyed.where("run is not null").select("run"))
+    every = _surveyed(rows, kind).checkpoint()
+    levels = _levels(rows)
 
     # Equal sets are one set from here on, named by its hash.
     bits = sum((F.bit_count(b) for b in BITMAP), F.lit(0))
@@ -211,48 +246,59 @@ def ngram_join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("wide").alias("wide"), *(F.first(b).alias(b) for b in BITMAP)
     ).withColumn("spare", F.col("n") - bits)
 
-    shared = (_leading_runs(rows, common).groupBy("run")
+    shared = (_leading_runs(rows, levels).groupBy("run")
               .agg(F.min("whole").alias("first"), F.max("whole").alias("last"))
               .where("first < last").select("run", "first").checkpoint())
-    members = (_leading_runs(rows, common, _filter(spark, shared.select("run"))).distinct()
+    members = (_leading_runs(rows, levels, _filter(spark, shared.select("run"))).distinct()
                .join(shared, "run").where("whole != first"))
     # Of runs that lead to the same documents one is enough.
     kept = (members.groupBy("run", "first").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("whole")).alias("mark"))
             .groupBy("first", "n", "mark").agg(F.min("run").alias("run")).select("run"))
     members = members.join(kept, "run").checkpoint()
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        """The sorted runs of all sets named in the pairs, taken from one document each."""
-        named = pairs.select(F.explode(F.array("a", "b")).alias("whole")).distinct()
+    def texts_of(named: DataFrame) -> DataFrame:
+        """The texts of one document for each named set, and a few more."""
         likely = _filter(spark, named.join(sets.select("whole", "id"), "whole").select(F.xxhash64("id").alias("key")))
 
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                batch = batch.filter(pa.array(_passes(likely.value, batch["key"].to_numpy())))
-                for part in slices(batch, "text", SLICE):
-                    hashes, n, whole = _sets(part)
-                    ends = np.append(0, np.cumsum(n)) * 8
-                    runs = pa.LargeBinaryArray.from_buffers(
-                        pa.large_binary(), len(n), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(hashes)])
-                    yield pa.RecordBatch.from_arrays([pa.array(whole), runs.cast(pa.binary())], ["whole", "runs"])
-
-        return (rows.withColumn("key", F.xxhash64("id")).mapInArrow(fetch, "whole long, runs binary")
-                .groupBy("whole").agg(F.first("runs").alias("runs")))
-
-    # Each shared run first compares its documents with one of them, which settles groups of near copies.
-    stars = members.select(F.col("first").alias("a"), F.col("whole").alias("b")).distinct()
-    near = _possible(stars, sets)
-    links = _linked(near, sets_of(near))
-
-    # Then the tree: below each shared run, one node for each group found so far and size.
-    groups = connected_components(links, "a", "b").withColumnsRenamed({"node": "whole", "component": "part"})
-    placed = (members.select("run", "whole").join(groups, "whole", "left")
-              .withColumn("part", F.coalesce("part", "whole")))
+                yield batch.select(["text"]).filter(pa.array(_passes(likely.value, batch["key"].to_numpy())))
+
+        return rows.select("text", F.xxhash64("id").alias("key")).mapInArrow(pick, "text string")
+
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        """The sorted runs of all sets named in the pairs, taken from one document each."""
+        named = pairs.select(F.explode(F.array("a", "b")).alias("whole")).distinct()
+        return texts_of(named).mapInArrow(_sorted_runs, "whole long, runs binary").groupBy("whole").agg(F.first("runs").alias("runs"))
+
+    # Each shared run compares its documents with one of them, then those still apart with one of
+    # the largest group below it, and so on while a fourth of these pairs or more are links.
+    pairs = members.select(F.col("first").alias("a"), F.col("whole").alias("b"))
+    links, turn = None, 0
+    while True:
+        near = _possible(pairs.distinct(), sets)
+        found = _linked(near, sets_of(near))
+        links = found if links is None else links.union(found)
+        groups = connected_components(links, "a", "b").withColumnsRenamed({"node": "whole", "component": "part"})
+        placed = (members.select("run", "whole").join(groups, "whole", "left")
+                  .withColumn("part", F.coalesce("part", "whole")).checkpoint())
+        if 4 * found.count() <= near.count():
+            break
+        turn += 1
+        any_one = F.min(F.struct(F.xxhash64("whole", F.lit(turn)), "whole")).alias("one")
+        centres = (placed.groupBy("run", "part").agg(F.count(F.lit(1)).alias("n"), any_one)
+                   .groupBy("run").agg(F.max(F.struct("n", "part", "one.whole")).alias("centre")))
+        pairs = (placed.join(centres, "run").where("part != centre.part")
+                 .select(F.least("centre.whole", "whole").alias("a"), F.greatest("centre.whole", "whole").alias("b")))
+
+    # What is left goes through the nodes: below each shared run, one for each group found so far and size.
     open_runs = placed.groupBy("run").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    leaves = (placed.join(open_runs.select("run"), "run").join(sets.drop("wide", "id"), "whole")
+    unsettled = placed.join(open_runs.select("run"), "run").checkpoint()
+    met = _met(texts_of(unsettled.select("whole").distinct()))
+    leaves = (unsettled.join(sets.drop("wide", "id").join(met, "whole").where(100 * F.col("met") >= PERCENT * F.col("n")), "whole")
               .withColumn("size", F.floor(F.log("n") / float(np.log(100 / PERCENT)))).checkpoint())
     nodes = leaves.groupBy("run", "part", "size").agg(
-        F.min("n").alias("least"), F.max("n").alias("most"), F.max("spare").alias("spare"),
+        F.min("n").alias("least"), F.max("met").alias("most"), F.max("spare").alias("spare"),
         *(F.bit_or(b).alias(b) for b in BITMAP))
     beside = nodes.withColumn("near_size", F.explode(F.array(F.col("size") - 1, F.col("size"), F.col("size") + 1)))
     node_pairs = (nodes.alias("l").join(beside.alias("r"), (F.col("l.run") == F.col("r.run"))
@@ -265,7 +311,7 @@ def ngram_join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
                   & (F.col("size_a") == F.col("l.size")))
             .join(leaves.alias("r"), (F.col("p.run") == F.col("r.run")) & (F.col("part_b") == F.col("r.part"))
                   & (F.col("size_b") == F.col("r.size")))
-            .where(_may_link(F.least("l.n", "r.n"), F.col("l.n") + F.col("r.n"), "l", "r"))
+            .where(_may_link(F.least("l.met", "r.met"), F.col("l.n") + F.col("r.n"), "l", "r"))
             .select(F.least("l.whole", "r.whole").alias("a"), F.greatest("l.whole", "r.whole").alias("b"))
             .distinct().checkpoint())
     rest = _possible(rest, sets)

@@ -126,6 +126,26 @@ def test_near_copies_equal_brute_force(spark):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    """Copies of one made-up text, each with some words changed: many are links of others, but not of the first."""
+    random = np.random.default_rng(5)
+    texts = []
+    for i in range(240):
+        words = [f"w{k}" for k in range(150)]
+        for k in random.choice(150, random.integers(0, 7), replace=False):
+            words[k] = f"new{i}x{k}"
+        texts.append(" ".join(words))
+    compared = []
+    linked = ngram_join._linked
+    monkeypatch.setattr(ngram_join, "_linked", lambda pairs, runs: compared.append(pairs.count()) or linked(pairs, runs))
+    got = {r.doc_id: r.component_id for r in ngram_join.ngram_join(docs(spark, texts)).collect()}
+
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(146)} for t in texts]
+    near = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 75 * len(a | b)]
+    assert got == components(range(len(sets)), near)
+    assert sum(compared) < 12 * len(texts)
+
+
 def test_vector_links_equal_brute_force(spark):
     random = np.random.default_rng(3)
     base = random.normal(size=(6, 8))
