@@ -83,6 +83,23 @@ def test_surface_rules_equal_brute_force(spark):
         assert not (row.base_failed and row.kept)
 
 
+def test_texts_in_shuffled_word_order_are_not_kept(spark):
+    # Made-up sentences in which three words can follow each word; all words begin and end alike.
+    random = np.random.default_rng(3)
+    names = ["con" + "".join(random.choice(list("aeioulnrst"), 5)) + "ers" for _ in range(300)]
+    texts = []
+    for _ in range(400):
+        at = [int(random.integers(300))]
+        while len(at) < 80:
+            at.append((at[-1] * 7 + int(random.integers(3))) % 300)
+        texts.append([names[i] for i in at])
+    for text in texts[:40]:
+        random.shuffle(text)
+    found = perplexity_rules.perplexity_rules(docs(spark, [" ".join(t) for t in texts])).where("not base_failed").toPandas()
+    assert found[found.doc_id < 40].kept.mean() < 0.1
+    assert found[found.doc_id >= 40].kept.mean() > 0.95
+
+
 def test_run_probabilities_sum_to_one():
     random = np.random.default_rng(1)
     runs, n = np.unique(random.integers(1, 5, (4000, 4)) @ [1 << 18, 1 << 12, 1 << 6, 1], return_counts=True)
