@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 
 from crease.llm.texts import mix, shingles, slices, split_words
 from crease.operators.graph import connected_components
-from crease.session import checkpoint_root
+from crease.session import checkpoint_root, small_batches
 
 RUN, PERCENT = 5, 75
 #: Bits of a document's token bitmap, kept as 64-bit columns.
 BITMAP = [f"bits{i}" for i in range(8)]
 FILTER_BITS, LEVEL_BITS = 25, 22
 #: Bytes of text looked at together; working arrays take some hundred times as much.
-SLICE = 1 << 20
+SLICE = 1 << 18
 
 
 def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -233,6 +233,11 @@ def ngram_join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     is lost: every pair that can reach the threshold is compared or already
     connected.
     """
+    with small_batches(docs.sparkSession):
+        return _joined(docs, id_column, text_column)
+
+
+def _joined(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_root(spark)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

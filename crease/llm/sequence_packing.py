@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 
 from crease.llm.piece_codec import codec_on_executor, share_vocabulary
 from crease.llm.texts import slices
+from crease.session import checkpoint_root, small_batches
+
+#: Bytes of text encoded together; working arrays take some two hundred times as much.
+SLICE = 1 << 19
 
 
 def attention_cost(length: int) -> float:
@@ -82,15 +86,17 @@ def pack_sequences(docs: DataFrame, capacities: Sequence[int] = (512, 1024, 2048
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1 << 21):
+            for part in slices(batch, "text", SLICE):
                 places = codec_on_executor(vocabulary).encode(pc.fill_null(part["text"], "").to_pylist())[1] + 1
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(places, pa.int64())], ["id", "places"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    shards = max(1, -(-docs.count() // shard_rows))
-    sized = (rows.mapInArrow(measure, f"id {kind}, places long")
-             .withColumn("shard", F.pmod(F.xxhash64("id", "places"), F.lit(shards)).cast("long")))
+    checkpoint_root(docs.sparkSession)
+    with small_batches(docs.sparkSession):
+        measured = rows.mapInArrow(measure, f"id {kind}, places long").checkpoint()
+    shards = max(1, -(-measured.count() // shard_rows))
+    sized = measured.withColumn("shard", F.pmod(F.xxhash64("id", "places"), F.lit(shards)).cast("long"))
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("places", "descending"), ("id", "ascending")])

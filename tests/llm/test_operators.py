@@ -8,6 +8,7 @@ from __future__ import annotations
 import collections
 import os
 import re
+import sys
 import tracemalloc
 
 import numpy as np
@@ -120,6 +121,35 @@ def components(nodes, linked):
     return group
 
 
+@pytest.mark.parametrize("job", [ngram_join.ngram_join, pytest.param(sequence_packing.pack_sequences, marks=needs_tokenizers)])
+def test_long_texts_reach_python_in_small_batches(spark, job, monkeypatch, scratch):
+    def noted(batch, *more):
+        with open(os.path.join(scratch, str(batch.nbytes)), "w"):
+            return slices(batch, *more)
+
+    monkeypatch.setattr(sys.modules[job.__module__], "slices", noted)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    rows = spark.range(0, 1500, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("made-up text "), 1000).alias("text"))
+    job(rows).count()
+    assert 0 < max(map(int, os.listdir(scratch))) < 5e6
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+@needs_tokenizers
+def test_measuring_texts_takes_little_memory():
+    with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as f:
+        codec = piece_codec.PieceCodec(f.read())
+    random = np.random.default_rng(5)
+    texts = [" ".join("".join(w) for w in random.choice(list("aeinorst"), (300, 9))) for _ in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    tracemalloc.start()
+    for part in slices(batch, "text", sequence_packing.SLICE):
+        codec.encode(part["text"].to_pylist())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+
+
 def test_hashing_long_batches_takes_little_memory():
     batch = pa.RecordBatch.from_arrays([pa.array(["some words in a made-up text " * 100] * 4000)], ["text"])
     tracemalloc.start()
