@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from crease.llm.perplexity_rules import surface_counts
 from crease.llm.texts import LOWER_LETTER_VALUES, Runs, mix, slices, split_words
+from crease.session import small_batches
+
+#: Bytes of text looked at together; working arrays take some hundred times as much.
+SLICE = 1 << 18
 
 #: Bytes that end a word: everything in ASCII but letters and digits.
 BREAKS = np.ones(256, bool)
@@ -70,14 +74,15 @@ def sampled_features(docs: DataFrame, chosen: DataFrame, id_column: str, text_co
                      most: int, with_structure: bool = False, stems: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Features of at most ``most`` of the chosen rows (id, target), picked by the hash of the id.
 
-    Returns word buckets, their row numbers, structure figures and targets.
+    Returns word buckets, their row numbers, structure figures and targets. The
+    picked ids go to the texts, so that no text is shuffled.
     """
     some = (chosen.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(most))
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(some, "id")
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(some), "id")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 buckets, text = hashed_words(part["text"], bits, stems)
                 ends = np.append(0, np.cumsum(np.bincount(text, minlength=len(part))))
                 figures = structure(part["text"]) if with_structure else np.zeros((len(part), 0))
@@ -86,7 +91,8 @@ def sampled_features(docs: DataFrame, chosen: DataFrame, id_column: str, text_co
                      pa.array(figures.tolist(), pa.list_(pa.float64()))], ["id", "target", "buckets", "figures"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(extract, f"id {kind}, target int, buckets array<int>, figures array<double>").toArrow().sort_by("id")
+    with small_batches(docs.sparkSession):
+        found = rows.mapInArrow(extract, f"id {kind}, target int, buckets array<int>, figures array<double>").toArrow().sort_by("id")
     if not len(found):
         return np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros((0, len(STRUCTURE))), np.zeros(0)
     lists = found["buckets"].combine_chunks()
@@ -122,7 +128,7 @@ def scored(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], id_column:
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_column):
+            for part in slices(batch, text_column, SLICE):
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in names), pa.array(score(part[text_column]), pa.float64())],
                                                  [*names, "score"])
 
