@@ -28,6 +28,8 @@ RUN, PERCENT = 5, 75
 #: Bits of a document's token bitmap, kept as 64-bit columns.
 BITMAP = [f"bits{i}" for i in range(8)]
 FILTER_BITS, LEVEL_BITS = 25, 22
+#: So many sets with a shared run are compared without counting first how much they have in common with others.
+FEW = 16
 #: Bytes of text looked at together; working arrays take some hundred times as much.
 SLICE = 1 << 18
 
@@ -212,6 +214,12 @@ def _met(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "whole long, met long").groupBy("whole").agg(F.max("met").alias("met"))
 
 
+def _different(members: DataFrame, *same: str) -> DataFrame:
+    """One run of all those that lead to the same sets, and have the same values in further columns."""
+    return (members.groupBy("run", *same).agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("whole")).alias("mark"))
+            .groupBy(*same, "n", "mark").agg(F.min("run").alias("run")).select("run"))
+
+
 def _may_link(most: Column, least: Column, left: str, right: str) -> Column:
     """Whether sets below two nodes can overlap enough.
 
@@ -256,10 +264,7 @@ def _joined(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
               .where("first < last").select("run", "first").checkpoint())
     members = (_leading_runs(rows, levels, _filter(spark, shared.select("run"))).distinct()
                .join(shared, "run").where("whole != first"))
-    # Of runs that lead to the same documents one is enough.
-    kept = (members.groupBy("run", "first").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("whole")).alias("mark"))
-            .groupBy("first", "n", "mark").agg(F.min("run").alias("run")).select("run"))
-    members = members.join(kept, "run").checkpoint()
+    members = members.join(_different(members, "first"), "run").checkpoint()
 
     def texts_of(named: DataFrame) -> DataFrame:
         """The texts of one document for each named set, and a few more."""
@@ -297,11 +302,17 @@ def _joined(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                  .select(F.least("centre.whole", "whole").alias("a"), F.greatest("centre.whole", "whole").alias("b")))
 
     # What is left goes through the nodes: below each shared run, one for each group found so far and size.
-    open_runs = placed.groupBy("run").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    unsettled = placed.join(open_runs.select("run"), "run").checkpoint()
-    met = _met(texts_of(unsettled.select("whole").distinct()))
-    leaves = (unsettled.join(sets.drop("wide", "id").join(met, "whole").where(100 * F.col("met") >= PERCENT * F.col("n")), "whole")
+    open_runs = (placed.groupBy("run").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("sets"))
+                 .where("low < high").select("run", (F.col("sets") > FEW).alias("crowded")))
+    unsettled = placed.join(open_runs, "run").checkpoint()
+    # Only where many sets meet it pays to count what each of them has in common with others.
+    met = _met(texts_of(unsettled.where("crowded").select("whole").distinct()))
+    leaves = (unsettled.join(sets.drop("wide", "id"), "whole").join(met, "whole", "left")
+              .withColumn("met", F.when(F.col("crowded"), F.col("met")).otherwise(F.col("n")))
+              .where(100 * F.col("met") >= PERCENT * F.col("n"))
               .withColumn("size", F.floor(F.log("n") / float(np.log(100 / PERCENT)))).checkpoint())
+    # Runs that lead to the same sets by now would only name the same pairs again.
+    leaves = leaves.join(_different(leaves), "run").checkpoint()
     nodes = leaves.groupBy("run", "part", "size").agg(
         F.min("n").alias("least"), F.max("met").alias("most"), F.max("spare").alias("spare"),
         *(F.bit_or(b).alias(b) for b in BITMAP))

@@ -173,6 +173,18 @@ def test_near_copies_equal_brute_force(spark):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_only_crowded_runs_have_their_sets_counted(spark, monkeypatch):
+    rows = [(3 * i + j, " ".join([f"p{i}x{k}" for k in range(30)] + [f"q{i}x{j}x{k}" for k in range(20)]))
+            for i in range(20) for j in range(3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    counted, count = [], ngram_join._met
+    monkeypatch.setattr(ngram_join, "_met", lambda texts: counted.append(texts.count()) or count(texts))
+    for few in (ngram_join.FEW, 1):
+        monkeypatch.setattr(ngram_join, "FEW", few)
+        assert all(r.doc_id == r.component_id for r in ngram_join.ngram_join(table).collect())
+    assert counted[0] == 0 < counted[1]
+
+
 def test_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     """Copies of one made-up text, each with some words changed: many are links of others, but not of the first."""
     random = np.random.default_rng(5)
