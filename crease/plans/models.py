@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -24,7 +24,7 @@ from crease.operators.rows import distinct_rows
 from crease.plans.common import dated_matches, unique_performances
 from crease.plans.deliveries import INNINGS, is_wicket
 from crease.schemas import PLAYING_ROLES
-from crease.session import checkpoint_root
+from crease.session import checkpoint_root, scratch_path
 from crease.sources.tables import CricketTables
 
 # Matches dated before this day train the outcome model; later ones are scored.
@@ -73,8 +73,10 @@ def match_outcome_model(matches: DataFrame, teams: DataFrame,
         VectorAssembler(inputCols=["_h1", "_h2", "_hmt", "_htd", "toss"], outputCol="features"),
         LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0),
     ]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
+    # A model that was just fitted holds its training summary and with it the session, which tasks can't always be sent.
+    folder = scratch_path(matches.sparkSession, "outcome-model")
+    Pipeline(stages=stages).fit(train).save(folder)
+    scored = PipelineModel.load(folder).transform(test)
     return scored.select("match_id", vector_to_array("probability")[1].alias("p_team1_win"))
 
 

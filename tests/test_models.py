@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from crease.plans import models
 from crease.schemas import DELIVERIES, MATCHES, TEAMS
@@ -59,3 +61,10 @@ def test_outcome_model_takes_ids_of_any_size(spark):
             for i, (a, b) in enumerate([(1, big), (big, 2), (2, 1), (big, 1), (1, 2), (2, big)] * 4)]
     found = models.match_outcome_model(spark.createDataFrame(rows, MATCHES), teams, dt.date(2025, 1, 1)).collect()
     assert len(found) == 12 and all(0 < r.p_team1_win < 1 for r in found)
+
+
+def test_outcome_model_runs_in_a_session_with_observed_frames(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    test_outcome_model_takes_ids_of_any_size(spark)
